@@ -53,22 +53,48 @@ def api_path(resource: str | Column = "resource") -> Column:
     return strip_one_trailing_slash(request_path(resource))
 
 
-def _route_table(policy: DataFrame) -> DataFrame:
-    return policy.select(
-        F.col("method").alias("__method"), F.col("route"), F.col("access"), F.col("roles"),
-        F.split(F.lower("route"), "/").alias("__segs"),
-        F.size(F.filter(F.split("route", "/"), lambda s: s == ":id")).alias("__params"))
+# Largest route policy that is compiled into the plan; a larger one is joined.
+ROUTE_LIMIT = 500
+_ROUTE_TYPE = "struct<route:string,access:string,roles:array<string>>"
 
 
-def _matches(path_segs: Column, route_segs: Column) -> Column:
-    same_size = F.size(path_segs) == F.size(route_segs)
-    pairs = F.arrays_zip(path_segs.alias("p"), route_segs.alias("r"))
-    each = F.forall(pairs, lambda x: ((x["r"] == ":id") & (x["p"] != "")) | (x["p"] == x["r"]))
-    return same_size & each
+def _route_segments(route: str) -> list[str]:
+    return (route or "").lower().split("/")
+
 
+def compiled_routes(policy: DataFrame, max_routes: int = ROUTE_LIMIT) -> Column | None:
+    """The route policy as one CASE expression over the request's method and path.
 
-def _decision() -> Column:
-    state, role, roles = F.col("token_state"), F.col("role"), F.col("roles")
+    Each route becomes plain comparisons of path segments (':id' is any
+    non-empty segment, case ignored), tried from the most specific route
+    (fewest ':id') to the least, so the first hit is the route that applies.
+    The result is ``struct(route, access, roles)`` or null; it reads the
+    column ``__segs`` (lower-cased path segments) that :func:`match_routes`
+    computes once per request. Returns None when the policy has more than
+    ``max_routes`` routes.
+    """
+    rows = policy.select("method", "route", "access", "roles").limit(max_routes + 1).collect()
+    if len(rows) > max_routes:
+        return None
+    segs = F.col("__segs")
+    n = F.size(segs)
+    ordered = sorted(rows, key=lambda r: (_route_segments(r.route).count(":id"), r.route or "", r.method or ""))
+    out = None
+    for r in ordered:
+        parts = _route_segments(r.route)
+        cond = (F.col("method") == F.lit(r.method)) & (n == F.lit(len(parts)))
+        for i, part in enumerate(parts):
+            seg = F.try_element_at(segs, F.lit(i + 1))
+            cond = cond & ((seg != F.lit("")) if part == ":id" else (seg == F.lit(part)))
+        roles = (F.array(*[F.lit(x) for x in r.roles]) if r.roles is not None
+                 else F.lit(None).cast("array<string>"))
+        value = F.struct(F.lit(r.route).alias("route"), F.lit(r.access).alias("access"), roles.alias("roles"))
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+    return out if out is not None else F.lit(None).cast(_ROUTE_TYPE)
+
+
+def _decision(access: Column, roles: Column) -> Column:
+    state, role = F.col("token_state"), F.col("role")
     in_roles = F.coalesce(F.array_contains(roles, role), F.lit(False))
     token = (F.when(state == "missing", "no_token")
              .when(state != "valid", "invalid_token")
@@ -80,28 +106,64 @@ def _decision() -> Column:
              .when(roles.isNotNull() & ~in_roles, "wrong_role")
              .when(roles.isNull() & (F.coalesce(role, F.lit("")) == "guest"), "wrong_role")
              .otherwise("allowed"))
-    return (F.when(F.col("access") == "public", "allowed")
-            .when(F.col("access") == "audit", audit)
+    return (F.when(access == "public", "allowed")
+            .when(access == "audit", audit)
             .otherwise(token))
 
 
-def classify_requests(log: DataFrame, policy: DataFrame) -> DataFrame:
-    """Each distinct API request matched to its route with the access decision.
+_MATCHED = ["seq", "ts", "client", "session_id", "email", "role", "token_state", "method", "path",
+            "route", "access", "decision"]
+
+
+def match_routes(log: DataFrame, routes: Column) -> DataFrame:
+    """Requests that match a route, with the route, its access kind and the decision.
 
-    The route table is broadcast after a size check and joined on the
-    method; a route's ':id' stands for one non-empty segment and matching
-    ignores case. Requests matching no route are dropped. Should two routes
-    match, the one with fewer ':id' segments wins. The final group by ``seq``
-    both picks that route and removes repeated deliveries.
+    Requests matching no route are dropped. A projection and a filter only,
+    so it runs the same on a batch and on a stream.
     """
-    routes = bounded_broadcast(_route_table(policy))
-    req = log.withColumn("path", api_path()).withColumn("__psegs", F.split(F.lower("path"), "/"))
-    cand = req.join(routes, (F.col("method") == F.col("__method")) & _matches(F.col("__psegs"), F.col("__segs")))
-    cand = cand.withColumn("decision", _decision())
-    best = F.min(F.struct(F.col("__params"), F.col("route"), F.col("access"), F.col("decision"),
-                          F.col("ts"), F.col("email"), F.col("role"), F.col("path")))
-    return (cand.groupBy("seq").agg(best.alias("b"))
-            .select("seq", "b.route", "b.access", "b.decision", "b.ts", "b.email", "b.role", "b.path"))
+    prepared = (log.withColumn("path", api_path())
+                .withColumn("__segs", F.split(F.lower(F.col("path")), "/")))
+    # Exploding the (zero or one) matched route, rather than filtering on it,
+    # keeps the route expression evaluated once per request over __segs.
+    matched = prepared.select("*", F.explode(F.array_compact(F.array(routes))).alias("__r"))
+    return matched.select(
+        *[c for c in _MATCHED if c not in ("route", "access", "decision")],
+        F.col("__r.route").alias("route"), F.col("__r.access").alias("access"),
+        _decision(F.col("__r.access"), F.col("__r.roles")).alias("decision"))
+
+
+def _segments_match(path_segs: Column, route_segs: Column) -> Column:
+    pairs = F.arrays_zip(path_segs.alias("p"), route_segs.alias("r"))
+    each = F.forall(pairs, lambda x: ((x["r"] == ":id") & (x["p"] != "")) | (x["p"] == x["r"]))
+    return (F.size(path_segs) == F.size(route_segs)) & each
+
+
+def join_routes(log: DataFrame, policy: DataFrame) -> DataFrame:
+    """The same matching for a policy too large to compile: a join on method and segment count."""
+    routes = policy.select(
+        F.col("method").alias("__m"), "route", "access", "roles",
+        F.split(F.lower("route"), "/").alias("__segs"),
+        F.size(F.filter(F.split(F.lower("route"), "/"), lambda x: x == ":id")).alias("__params"))
+    routes = routes.withColumn("__n", F.size("__segs"))
+    req = (log.withColumn("path", api_path()).withColumn("__psegs", F.split(F.lower("path"), "/"))
+           .withColumn("__pn", F.size("__psegs")))
+    cand = req.join(routes, (F.col("method") == F.col("__m")) & (F.col("__pn") == F.col("__n"))
+                    & _segments_match(F.col("__psegs"), F.col("__segs")))
+    cols = [c for c in _MATCHED if c not in ("route", "access", "decision")]
+    best = F.min(F.struct(F.col("__params"), F.col("route"), F.col("access"), F.col("roles"), *cols))
+    picked = cand.groupBy("seq").agg(best.alias("b")).select(
+        *[F.col(f"b.{c}").alias(c) for c in cols], F.col("b.route").alias("route"),
+        F.col("b.access").alias("access"), F.col("b.roles").alias("roles"))
+    return picked.select(*[c for c in _MATCHED if c != "decision"],
+                         _decision(F.col("access"), F.col("roles")).alias("decision"))
+
+
+def classify_requests(log: DataFrame, policy: DataFrame) -> DataFrame:
+    """Each distinct API request with its matched route and access decision."""
+    routes = compiled_routes(policy)
+    if routes is None:
+        return join_routes(log, policy)
+    return match_routes(log, routes).dropDuplicates(["seq"])
 
 
 def audit_rows(decisions: DataFrame) -> DataFrame:

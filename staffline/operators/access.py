@@ -124,7 +124,9 @@ def match_routes(log: DataFrame, routes: Column) -> DataFrame:
     prepared = (log.withColumn("path", api_path())
                 .withColumn("__segs", F.split(F.lower(F.col("path")), "/")))
     # Exploding the (zero or one) matched route, rather than filtering on it,
-    # keeps the route expression evaluated once per request over __segs.
+    # keeps the route expression evaluated once per request over __segs: a
+    # filter would be pushed below the projections with the path parsing
+    # copied into every branch.
     matched = prepared.select("*", F.explode(F.array_compact(F.array(routes))).alias("__r"))
     return matched.select(
         *[c for c in _MATCHED if c not in ("route", "access", "decision")],

@@ -74,3 +74,23 @@ def blocked_by_day(audit: DataFrame) -> DataFrame:
 
 def blocked_guest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blocked_by_day(audit_events_batch(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the jobs above, compared with them in the tests.
+RESOLVE_LOGIN_PRINCIPALS_SQL = r"""
+WITH l AS (SELECT DISTINCT session_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key
+           FROM logins WHERE email IS NOT NULL)
+SELECT l.session_id, l.email_key, u.email IS NOT NULL AS known, u.role AS user_role,
+       split_part(u.name, ' ', 1) AS first_name
+FROM l LEFT JOIN app_users u ON u.email = l.email_key"""
+EXPIRED_SESSION_REQUESTS_SQL = """
+SELECT DISTINCT r.seq, r.session_id, l.issued_at,
+       CASE WHEN l.issued_at IS NULL THEN NULL ELSE r.ts > l.issued_at + INTERVAL 8 HOUR END AS expired
+FROM request_log r LEFT JOIN (SELECT DISTINCT session_id, issued_at FROM logins) l USING (session_id)
+WHERE r.token_state = 'valid' AND r.session_id IS NOT NULL"""
+SESSION_ACTIVITY_SQL = f"""
+WITH e AS ({EXPIRED_SESSION_REQUESTS_SQL}),
+r AS (SELECT DISTINCT seq, ts, client FROM request_log)
+SELECT e.session_id, count(*) AS requests, min(r.ts) AS first_ts, max(r.ts) AS last_ts,
+       count(*) FILTER (WHERE e.expired) AS expired_requests, count(DISTINCT r.client) AS clients
+FROM e JOIN r USING (seq) GROUP BY e.session_id"""

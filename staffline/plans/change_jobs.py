@@ -77,3 +77,12 @@ def name_corrections_truncated(spark: SparkSession, tables_dir: str) -> DataFram
     fixed = changes.name_corrections(scan_table(spark, tables_dir, "change_requests"),
                                      scan_table(spark, tables_dir, "employee"))
     return fixed.select("employee_id", "name")
+
+
+# Reference SQL (DuckDB) for the name corrections, compared with the job in the tests.
+NAME_CORRECTIONS_TRUNCATED_SQL = """
+WITH c AS (SELECT employee_id, name, row_number() OVER (PARTITION BY employee_id ORDER BY seq DESC) AS rn
+           FROM (SELECT DISTINCT seq, employee_id, name FROM change_requests
+                 WHERE action = 'update' AND name IS NOT NULL))
+SELECT e.employee_id, CASE WHEN c.employee_id IS NOT NULL THEN substring(c.name, 1, 25) ELSE e.name END AS name
+FROM employee e LEFT JOIN (SELECT * FROM c WHERE rn = 1) c USING (employee_id)"""

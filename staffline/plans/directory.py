@@ -82,3 +82,27 @@ def drop_obsolete_columns(spark: SparkSession, tables_dir: str,
     path = new_work_dir(spark, "drop-columns") + "/employee"
     migrated.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the jobs above, compared with them in the tests.
+EMPLOYEE_LOOKUPS_SQL = r"""
+SELECT DISTINCT l.seq, l.employee_id, e.name, e.hire_date
+FROM (SELECT seq, regexp_extract(resource, '^/employees/([^/?#]+)$', 1) AS employee_id
+      FROM request_log WHERE method = 'GET' AND regexp_full_match(resource, '/employees/[^/?#]+')) l
+JOIN employee e ON e.employee_id = l.employee_id"""
+CURRENT_AGE_SQL = """
+WITH a AS (
+  SELECT employee_id, age AS stored_age,
+         CASE WHEN birth_date IS NULL THEN NULL ELSE
+           2026 - year(birth_date) - CASE WHEN 101 < (CASE WHEN month(birth_date) = 2 AND day(birth_date) = 29
+                                                         THEN 301 ELSE month(birth_date) * 100 + day(birth_date) END)
+                                          THEN 1 ELSE 0 END END AS current_age
+  FROM employee)
+SELECT employee_id, stored_age, CAST(current_age AS INTEGER) AS current_age,
+       CASE WHEN stored_age IS NULL OR current_age IS NULL THEN NULL ELSE stored_age <> current_age END AS stale
+FROM a"""
+AGE_FALLBACK_SQL = f"""
+SELECT employee_id, CAST(coalesce(CASE WHEN stored_age <> 0 THEN stored_age END, current_age) AS INTEGER)
+       AS shown_age
+FROM ({CURRENT_AGE_SQL})"""
+EMAIL_BACKFILL_SQL = "SELECT employee_id, coalesce(email, 'sincorreo@empresa.com') AS email FROM employee"

@@ -72,3 +72,36 @@ def repair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
         quality.damaged_text(tic, "support_tickets.body", F.col("seq"), "body"),
         quality.damaged_text(rec, "intake_records.name", F.col("seq"), "name"),
     ])
+
+
+# Reference SQL (DuckDB) for the checks above, compared with them in the tests.
+CANONICAL_ID_COLLISIONS_SQL = """
+WITH ids AS (
+  SELECT employee_id,
+         CASE WHEN regexp_full_match(trim(employee_id), '[0-9]+')
+              THEN coalesce(nullif(ltrim(trim(employee_id), '0'), ''), '0') END AS canonical
+  FROM employee),
+g AS (SELECT canonical, count(*) AS group_size FROM ids WHERE canonical IS NOT NULL GROUP BY canonical)
+SELECT i.employee_id, i.canonical, g.group_size FROM ids i JOIN g USING (canonical) WHERE g.group_size >= 2"""
+ORPHAN_CODE_REPORT_SQL = """
+WITH pairs AS (
+  SELECT 'marital' AS catalog, marital_code AS code FROM employee
+  UNION ALL SELECT 'job', job_code FROM employee
+  UNION ALL SELECT 'work_center', work_center_code FROM employee
+  UNION ALL SELECT 'risk', risk_code FROM employee
+  UNION ALL SELECT 'insurer', insurer_code FROM employee
+  UNION ALL SELECT 'nationality', nationality_code FROM employee
+  UNION ALL SELECT 'pension', pension_code FROM employee
+  UNION ALL SELECT 'area', area_code FROM employee
+  UNION ALL SELECT 'department', department_code FROM employee)
+SELECT p.catalog, p.code, count(*) AS employees FROM pairs p
+WHERE p.code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM catalog_codes c WHERE c.catalog = p.catalog AND c.code = p.code)
+GROUP BY p.catalog, p.code"""
+DOMAIN_VIOLATIONS_SQL = """
+SELECT DISTINCT 'intake_records.sex' AS source, seq, sex AS value FROM intake_records
+WHERE sex IS NOT NULL AND sex <> '' AND sex NOT IN ('M', 'F')
+UNION ALL
+SELECT DISTINCT 'support_tickets.type', seq, type FROM support_tickets
+WHERE form = 'support' AND type IS NOT NULL AND type <> ''
+  AND type NOT IN ('Técnico', 'Acceso', 'Datos', 'Sugerencia', 'Queja')"""

@@ -51,21 +51,26 @@ CATALOG_RULES = [
 
 @dataclass(frozen=True)
 class Profile:
+    """Ordered rules around the duplicate check; ``exact_key`` compares ids as text."""
+
     name: str
     pre: list[tuple[str, Column]]
     post: list[tuple[str, Column]]
+    exact_key: bool = False
 
 
 def _t(f: str) -> Column:
     return F.col(f"t_{f}")
 
 
-def _prepare(records: DataFrame, catalog_codes: DataFrame | None, as_of: dt.date) -> DataFrame:
+def _prepare(records: DataFrame, catalog_codes: DataFrame | None, as_of: dt.date,
+             exact_key: bool = False) -> DataFrame:
     """Add trimmed values, parsed dates, the canonical id, age and catalog markers."""
     cols = [F.col(c) for c in records.columns]
     cols += [full_trim(f).alias(f"t_{f}") for f in INTAKE_FIELDS]
     cols += [parse_ymd(f).alias(f"d_{f}") for f, _ in DATE_FIELDS]
-    cols.append(canonical_digits("employee_id").alias("canon"))
+    cols.append(F.when(~is_blank_or_null("employee_id"), F.col("employee_id")).alias("canon") if exact_key
+                else canonical_digits("employee_id").alias("canon"))
     out = records.select(*cols).withColumn("calc_age", age_on("d_birth_date", as_of))
     if catalog_codes is None:
         return out
@@ -137,18 +142,40 @@ def basic_profile() -> Profile:
     return Profile("basic", pre, post)
 
 
+def minimal_profile() -> Profile:
+    """The partial insert: id, name and hire date required; the table then refuses bad
+    dates, values too wide and an id already stored, compared as text."""
+    missing = _missing("employee_id") | _missing("name") | _missing("hire_date")
+    pre = [("missing_field", missing),
+           ("bad_hire_date", parse_ymd("hire_date", trim=False).isNull()),
+           ("too_long", _len("employee_id", 10, False) | _len("name", 25, False))]
+    return Profile("minimal", pre, [], exact_key=True)
+
+
+def partial_rows(judged: DataFrame) -> DataFrame:
+    """Accepted partial records as employee rows: id, name and hire date, the rest null."""
+    from ..specs import EMPLOYEE
+    acc = judged.filter(F.col("outcome") == "accepted")
+    given = {"employee_id": F.col("employee_id"), "name": F.col("name"),
+             "hire_date": parse_ymd("hire_date", trim=False)}
+    return acc.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EMPLOYEE.fields])
+
+
 def _first(rules: list[tuple[str, Column]]) -> Column:
+    if not rules:
+        return F.lit(None).cast("string")
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)) for reason, cond in rules])
 
 
-def _key_state(prepared: DataFrame, stored_ids: DataFrame) -> DataFrame:
+def _key_state(prepared: DataFrame, stored_ids: DataFrame, exact_key: bool = False) -> DataFrame:
     """Per canonical id: whether it is stored, and the earliest fully valid record."""
     cand = prepared.select(F.col("canon"),
                            F.when(F.col("pre").isNull() & F.col("post").isNull(), F.col("seq"))
                            .alias("cand_seq"),
                            F.lit(False).alias("stored"))
     cand = cand.filter(F.col("canon").isNotNull())
-    stored = (stored_ids.select(canonical_digits("employee_id").alias("canon"))
+    stored_key = F.col("employee_id") if exact_key else canonical_digits("employee_id")
+    stored = (stored_ids.select(stored_key.alias("canon"))
               .filter(F.col("canon").isNotNull())
               .select("canon", F.lit(None).cast("long").alias("cand_seq"), F.lit(True).alias("stored")))
     return (cand.unionByName(stored).groupBy("canon")
@@ -165,9 +192,9 @@ def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame |
     values (``t_*``) and ``dup`` (the id is taken, as the duplicate rule sees it).
     """
     recs = records.dropDuplicates(["seq"])
-    prepared = _prepare(recs, catalog_codes, as_of)
+    prepared = _prepare(recs, catalog_codes, as_of, profile.exact_key)
     prepared = prepared.withColumn("pre", _first(profile.pre)).withColumn("post", _first(profile.post))
-    state = _key_state(prepared, stored_ids)
+    state = _key_state(prepared, stored_ids, profile.exact_key)
     # Records without a numeric id never match a key; spreading them over
     # distinct keys keeps them from piling into one join task.
     join_key = F.coalesce(F.col("canon"), F.concat(F.lit("#"), F.col("seq").cast("string")))

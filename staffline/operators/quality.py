@@ -95,3 +95,18 @@ def damaged_text(df: DataFrame, source: str, key: Column, column: str) -> DataFr
     return (bad.select(F.lit(source).alias("source"), key.cast("string").alias("row_key"),
                        c.alias("original"), repair_text(c).alias("repaired"))
             .dropDuplicates(["source", "row_key"]))
+
+
+def key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:
+    """Null and repeated primary keys: ``(table_name, key, rows, problem)``.
+
+    Keys are counted map-side; only keys with a problem leave the aggregate.
+    """
+    k = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in key])
+    any_null = F.lit(False)
+    for c in key:
+        any_null = any_null | F.col(c).isNull()
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    return (counts.filter(any_null | (F.col("rows") > 1))
+            .select(F.lit(table).alias("table_name"), k.alias("key"), "rows",
+                    F.when(any_null, "null_key").otherwise("repeated_key").alias("problem")))

@@ -81,6 +81,18 @@ def intake_basic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake_load(spark, tables_dir, "basic")
 
 
+def intake_minimal_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partial intake (id, name and hire date only): outcome per record, accepted rows appended."""
+    records = scan_table(spark, tables_dir, "intake_records")
+    employee = scan_table(spark, tables_dir, "employee")
+    judged = intake.judge(records, employee, None, intake.minimal_profile(), AS_OF)
+    out = new_work_dir(spark, "intake-minimal")
+    judged.write.mode("errorifexists").parquet(f"{out}/judged")
+    stored = spark.read.parquet(f"{out}/judged")
+    intake.partial_rows(stored).write.mode("errorifexists").parquet(f"{out}/employee_added")
+    return intake.outcomes(stored)
+
+
 def intake_accepted_rows(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The typed rows the strict intake appends to the snapshot."""
     return intake.accepted_rows(_judge(spark, tables_dir, "strict", as_of))

@@ -59,6 +59,19 @@ def orphan_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 scan_table(spark, tables_dir, "catalog_codes"))
 
 
+# Declared primary key of each stored table.
+PRIMARY_KEYS = {
+    "employee": ["employee_id"], "catalog_codes": ["catalog", "code"], "app_users": ["email"],
+    "page_policy": ["page"], "route_policy": ["method", "route"], "dump_lines": ["file", "line_no"],
+}
+
+
+def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null or repeated primary keys in every stored table that declares one."""
+    return _union([quality.key_violations(scan_table(spark, tables_dir, t), t, k)
+                   for t, k in PRIMARY_KEYS.items()])
+
+
 def repair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names, labels and ticket texts carrying mojibake, with their repair."""
     emp = scan_table(spark, tables_dir, "employee")

@@ -18,15 +18,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
     Unknown keys are ignored and absent keys give null. A line that does not
     parse gives ``corrupt = true``, every field null and ``raw`` = the line;
-    readable lines give ``corrupt = false`` and ``raw`` null.
+    readable lines give ``corrupt = false`` and ``raw`` null. Lines are read
+    as text and parsed with ``from_json``, so any query over the result, even
+    one asking only for the corrupt flag, runs straight from the files.
     """
     with_raw = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    df = (spark.read.schema(with_raw).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT)
-          .option("timestampFormat", TIMESTAMP_FORMAT).json(path))
-    bad = F.col(CORRUPT).isNotNull()
-    return df.select(*[F.when(~bad, F.col(f.name)).alias(f.name) for f in schema.fields],
-                     bad.alias("corrupt"), F.col(CORRUPT).alias("raw"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampFormat": TIMESTAMP_FORMAT}
+    lines = spark.read.text(path)
+    parsed = lines.select(F.col("value"), F.from_json("value", with_raw, options).alias("r"))
+    bad = F.col(f"r.{CORRUPT}").isNotNull() | F.col("r").isNull()
+    return parsed.select(*[F.when(~bad, F.col(f"r.{f.name}")).alias(f.name) for f in schema.fields],
+                         bad.alias("corrupt"), F.when(bad, F.col("value")).alias("raw"))
 
 
 def read_intake_json(spark: SparkSession, path: str) -> DataFrame:

@@ -15,13 +15,13 @@ _YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 def parse_ymd(c: str | Column, trim: bool = True) -> Column:
     """A real calendar date written year-month-day (four-digit year, one- or
     two-digit month and day), else null. Impossible dates such as 2023-02-30
-    give null instead of an error."""
+    give null instead of an error.
+
+    The shape is checked by a regular expression first, so the lenient
+    one-letter parse pattern only ever sees text of exactly that shape.
+    """
     t = full_trim(c) if trim else col_(c)
-    ok = t.rlike(_YMD)
-    y = F.regexp_extract(t, _YMD, 1)
-    m = F.lpad(F.regexp_extract(t, _YMD, 2), 2, "0")
-    d = F.lpad(F.regexp_extract(t, _YMD, 3), 2, "0")
-    return F.when(ok, F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
+    return F.when(F.coalesce(t.rlike(_YMD), F.lit(False)), F.try_to_date(t, "yyyy-M-d"))
 
 
 def as_date(value: str | dt.date) -> Column:

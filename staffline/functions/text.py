@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace plus the byte-order mark, as a browser's trim removes it.
-_EDGE_SPACE = r"(?U)^[\s\x{FEFF}]+|[\s\x{FEFF}]+\z"
+
+def _trim_characters() -> str:
+    """What a browser's trim removes: space separators (Unicode category Zs),
+    tab, line feed, vertical tab, form feed, carriage return, the line and
+    paragraph separators, and the byte-order mark."""
+    spaces = [chr(c) for c in range(0x10000) if unicodedata.category(chr(c)) == "Zs"]
+    return "".join(spaces + ["\t", "\n", "\x0b", "\x0c", "\r", "\u2028", "\u2029", "\ufeff"])
+
+
+TRIM_CHARACTERS = _trim_characters()
 
 
 def col_(c: str | Column) -> Column:
@@ -15,7 +25,7 @@ def col_(c: str | Column) -> Column:
 
 def full_trim(c: str | Column) -> Column:
     """Remove every leading and trailing whitespace character (tabs and Unicode spaces too)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.btrim(col_(c), F.lit(TRIM_CHARACTERS))
 
 
 def is_blank_or_null(c: str | Column) -> Column:

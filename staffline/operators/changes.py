@@ -46,7 +46,8 @@ def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int =
     event = (F.when(create_ok, F.lit(True))
              .when((action == "delete") & numeric, F.lit(False)))
     req = req.withColumn("hire", hire)
-    initial = employee.select("employee_id", F.lit(True).alias("value")).distinct()
+    # Repeated ids would only be merged by the state aggregate, so no distinct is needed.
+    initial = employee.select("employee_id", F.lit(True).alias("value"))
     with_state = last_before(req, "employee_id", "seq", event, "__prev", initial=initial,
                              block_size=block_size)
     exists = F.coalesce(F.col("__prev"), F.lit(False))

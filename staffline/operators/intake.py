@@ -74,16 +74,43 @@ def _prepare(records: DataFrame, catalog_codes: DataFrame | None, as_of: dt.date
     out = records.select(*cols).withColumn("calc_age", age_on("d_birth_date", as_of))
     if catalog_codes is None:
         return out
+    sets = _catalog_sets(catalog_codes)
     for reason, field, cat, trim_value, trim_code in CATALOG_RULES:
+        value = _t(field) if trim_value else F.col(field)
+        codes = sets.get((cat, trim_code)) if sets is not None else None
+        if codes is not None:
+            # Hash-set membership inside the generated code: no join, no exchange.
+            hit = value.isin(list(codes)) if codes else F.lit(False)
+            out = out.withColumn(f"m_{reason}", F.when(F.coalesce(hit, F.lit(False)), F.lit(True)))
+            continue
         code = full_trim("code") if trim_code else F.col("code")
         keys = bounded_broadcast(
             catalog_codes.filter(F.col("catalog") == cat)
             .select(code.alias(f"k_{reason}"), F.lit(True).alias(f"m_{reason}")).distinct())
-        value = _t(field) if trim_value else F.col(field)
         out = out.join(keys, value == F.col(f"k_{reason}"), "left").drop(f"k_{reason}")
     return out
 
 
+# Largest number of catalog codes that is inlined into the plan as literal sets.
+INLINE_CODES = 10_000
+
+
+def _catalog_sets(catalog_codes: DataFrame, limit: int = INLINE_CODES) -> dict | None:
+    """Codes of the catalogs the rules use, raw and trimmed, or None if there are too many."""
+    cats = sorted({cat for _, _, cat, _, _ in CATALOG_RULES})
+    rows = (catalog_codes.filter(F.col("catalog").isin(cats))
+            .select("catalog", "code", full_trim("code").alias("trimmed"))
+            .distinct().limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    sets: dict = {(c, t): set() for c in cats for t in (False, True)}
+    for r in rows:
+        if r.code is not None:
+            sets[(r.catalog, False)].add(r.code)
+            sets[(r.catalog, True)].add(r.trimmed)
+    return sets
+
+
 def _missing(f: str) -> Column:
     return is_blank_or_null(f)
 

@@ -98,8 +98,9 @@ def _value_map(parsed: DataFrame) -> Column:
 
 def load_employee_rows(parsed: DataFrame, table: str = "PERSONA") -> DataFrame:
     """Readable employee statements as typed employee rows, with file and line_no."""
-    rows = parsed.filter(F.col("readable") & (F.col("table_name") == table))
-    m = _value_map(rows)
+    rows = (parsed.filter(F.col("readable") & (F.col("table_name") == table))
+            .withColumn("__m", _value_map(parsed)))
+    m = F.col("__m")
     cols = [F.col("file"), F.col("line_no")]
     for name in EMPLOYEE_NAMES:
         if name not in PERSONA_COLUMNS:
@@ -122,8 +123,9 @@ def load_catalog_rows(parsed: DataFrame) -> DataFrame:
     also carry their kind and parent area.
     """
     mapping = F.create_map(*[x for t, (cat, *_) in DUMP_CATALOG_TABLES.items() for x in (F.lit(t), F.lit(cat))])
-    rows = parsed.filter(F.col("readable") & F.col("table_name").isin(list(DUMP_CATALOG_TABLES)))
-    m = _value_map(rows)
+    rows = (parsed.filter(F.col("readable") & F.col("table_name").isin(list(DUMP_CATALOG_TABLES)))
+            .withColumn("__m", _value_map(parsed)))
+    m = F.col("__m")
     depto = F.col("table_name") == "DEPTO"
     return rows.select(
         "file", "line_no", mapping[F.col("table_name")].alias("catalog"),
@@ -167,16 +169,16 @@ def manifest(parsed: DataFrame, bucket: int = SECTION_BUCKET) -> DataFrame:
     spans = sections.withColumn("__bucket", F.explode(F.sequence(
         F.floor(F.col("start_line") / bucket).cast("long"),
         F.floor((F.col("end_line") - 1) / bucket).cast("long"))))
-    lines = parsed.select("file", "line_no", "value", "is_insert", "table_name",
+    lines = parsed.select("file", "line_no", "value",
                           F.floor(F.col("line_no") / bucket).cast("long").alias("__bucket"))
-    lines = lines.withColumnRenamed("table_name", "__stmt_table")
     joined = lines.join(spans, ["file", "__bucket"]).filter(
         (F.col("line_no") >= F.col("start_line")) & (F.col("line_no") < F.col("end_line")))
     v = F.col("value")
     declared = (F.when(v.rlike(DECLARED) & (F.regexp_extract(v, DECLARED, 1) == F.col("table_name")),
                        F.regexp_extract(v, DECLARED, 2).cast("long"))
                 .when(v.rlike(EMPTY) & (F.regexp_extract(v, EMPTY, 1) == F.col("table_name")), F.lit(0).cast("long")))
-    found = F.col("is_insert") & (F.col("__stmt_table") == F.col("table_name"))
+    found = (v.startswith(F.concat(F.lit("INSERT INTO "), F.col("table_name"), F.lit(" ")))
+             & v.endswith(");"))
     per_section = joined.groupBy("file", "start_line", "table_name").agg(
         F.max(declared).alias("declared"), F.count_if(F.coalesce(found, F.lit(False))).alias("found"))
     # Sections holding only their banner line still appear.

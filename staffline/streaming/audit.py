@@ -31,7 +31,10 @@ def audit_stream(log: DataFrame, policy: DataFrame) -> DataFrame:
 def start_audit_stream(spark: SparkSession, source: str, policy: DataFrame, out_root: str, checkpoint: str,
                        files_per_trigger: int | None = 1) -> StreamingQuery:
     log = stream_table(spark, source, "request_log", files_per_trigger)
-    return (audit_stream(log, policy).writeStream.format("parquet").outputMode("append")
+    # One writer per day: a micro-batch writes one file per day it touches
+    # instead of one per task and day.
+    rows = audit_stream(log, policy).repartition("day")
+    return (rows.writeStream.format("parquet").outputMode("append")
             .partitionBy("day").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start(f"{out_root}/audit"))
 

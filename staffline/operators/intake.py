@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import age_on, as_date, parse_ymd
 from ..functions.text import canonical_digits, full_trim, is_ascii_digits, is_blank_or_null
+from ..session import checkpoint_root
 from ..specs import INTAKE_FIELDS
 from .joins import bounded_broadcast
 
@@ -210,7 +211,7 @@ def _key_state(prepared: DataFrame, stored_ids: DataFrame, exact_key: bool = Fal
 
 
 def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame | None,
-          profile: Profile, as_of: dt.date) -> DataFrame:
+          profile: Profile, as_of: dt.date, materialize: bool = False) -> DataFrame:
     """Every distinct record with ``outcome`` ('accepted' or its first failing rule).
 
     ``records`` has ``seq`` and the 17 raw string fields; ``stored_ids`` has the
@@ -221,6 +222,14 @@ def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame |
     recs = records.dropDuplicates(["seq"])
     prepared = _prepare(recs, catalog_codes, as_of, profile.exact_key)
     prepared = prepared.withColumn("pre", _first(profile.pre)).withColumn("post", _first(profile.post))
+    if materialize:
+        # Both the per-id state and the outcomes read the prepared records;
+        # a reliable checkpoint (in the shared checkpoint folder) scans,
+        # deduplicates and derives them once and cuts the lineage there.
+        # Off by default: it writes every derived column, which costs more
+        # than deriving them twice unless the rules are expensive.
+        checkpoint_root(prepared.sparkSession)
+        prepared = prepared.checkpoint(eager=True)
     state = _key_state(prepared, stored_ids, profile.exact_key)
     # Records without a numeric id never match a key; spreading them over
     # distinct keys keeps them from piling into one join task.

@@ -9,8 +9,9 @@ Two readings of "120 requests per minute":
   That rule is sequential per client. A pause of a full window length resets
   it exactly: after such a pause the next request always opens a new window.
   So each client's log is cut at those pauses into independent runs, and
-  runs are processed in parallel, in order inside each run. A run is bounded
-  by how long one client keeps sending without a full window's pause.
+  runs are processed in parallel, in order inside each run. Runs that are
+  too long for one task (a client that never pauses) are resolved by pointer
+  doubling over each request's successor window start instead.
 
 Finding the cuts needs no per-client sort: requests are bucketed by minute,
 a bucket's first request starts a run exactly when the previous minute's
@@ -129,19 +130,127 @@ def _decide_runs(seconds: int, limit: int):
     return run
 
 
-def decisions(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> DataFrame:
+# Runs longer than this many requests take the fully distributed path.
+LONG_RUN = 250_000
+
+
+def decisions(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT,
+              long_run: int = LONG_RUN) -> DataFrame:
     """Each distinct request (seq, ts, client): its window start, position in the window and decision.
 
-    Runs are hash-partitioned and sorted inside their partition; one Python
-    pass per partition streams Arrow batches, so the per-run cost is a few
-    array operations, not a task or a group each.
+    Runs of at most ``long_run`` requests are hash-partitioned and sorted
+    inside their partition; one Python pass per partition streams Arrow
+    batches, so the per-run cost is a few array operations. Longer runs (a
+    client that never pauses for a full window) go through
+    :func:`chained_windows`, which never puts a run in one task.
     """
     req = requests.dropDuplicates(["seq"]).select("seq", "ts", "client")
     runs = (_runs(req, seconds)
             .select("seq", "ts", "client", F.col("run.ts").alias("run_ts"), F.col("run.seq").alias("run_seq")))
-    ordered = (runs.repartition("client", "run_ts", "run_seq")
-               .sortWithinPartitions("client", "run_ts", "run_seq", "ts", "seq"))
-    return ordered.mapInPandas(_decide_runs(seconds, limit), DECISION_SCHEMA)
+    key = ["client", "run_ts", "run_seq"]
+    sizes = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
+    sized = runs.join(sizes, key)
+    short = sized.filter(F.col("__n") <= long_run).drop("__n")
+    ordered = (short.repartition(*key).sortWithinPartitions(*key, "ts", "seq"))
+    quick = ordered.mapInPandas(_decide_runs(seconds, limit), DECISION_SCHEMA)
+    long = sized.filter(F.col("__n") > long_run).drop("__n")
+    return quick.unionByName(chained_windows(long, seconds, limit))
+
+
+def _bucket(ts) -> "F.Column":
+    return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("long")
+
+
+def _successors(nodes: DataFrame, seconds: int) -> DataFrame:
+    """``(seq, nxt)``: the first request of the same run at or after ``ts + seconds``.
+
+    That request opens the next window if this one opens a window. It lies
+    in the minute bucket of ``ts + seconds`` or in the next non-empty bucket;
+    both lookups are running windows over one (run, minute) or over the run's
+    minute summaries, never over a whole run's requests.
+    """
+    run = ["client", "run_ts", "run_seq"]
+    gap = F.expr(f"INTERVAL {int(seconds)} SECONDS")
+    node = F.struct(F.col("ts"), F.col("seq"))
+    rows = nodes.select(*run, _bucket("ts").alias("b"), F.col("ts").alias("t"), F.lit(0).alias("kind"),
+                        F.col("seq"), node.alias("node"), F.lit(None).cast("long").alias("src"))
+    targets = nodes.select(*run, _bucket(F.col("ts") + gap).alias("b"), (F.col("ts") + gap).alias("t"),
+                           F.lit(1).alias("kind"), F.lit(None).cast("long").alias("seq"),
+                           F.lit(None).cast(rows.schema["node"].dataType).alias("node"),
+                           F.col("seq").alias("src"))
+    seen = (Window.partitionBy(*run, "b").orderBy(F.desc("t"), F.asc("kind"), F.desc("seq"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    in_bucket = (rows.unionByName(targets)
+                 .withColumn("found", F.last("node", ignorenulls=True).over(seen))
+                 .filter(F.col("kind") == 1)
+                 .select(*run, "b", "src", "found"))
+    firsts = nodes.groupBy(*run, _bucket("ts").alias("b")).agg(F.min(node).alias("first"))
+    wanted = in_bucket.filter(F.col("found").isNull()).select(*run, "b").distinct()
+    levels = (firsts.select(*run, "b", F.lit(0).alias("kind"), "first")
+              .unionByName(wanted.select(*run, "b", F.lit(1).alias("kind"),
+                                         F.lit(None).cast(firsts.schema["first"].dataType).alias("first"))))
+    later = (Window.partitionBy(*run).orderBy(F.desc("b"), F.desc("kind"))
+             .rowsBetween(Window.unboundedPreceding, 0))
+    after = (levels.withColumn("after", F.last("first", ignorenulls=True).over(later))
+             .filter(F.col("kind") == 1).select(*run, "b", "after"))
+    joined = in_bucket.join(after, [*run, "b"], "left")
+    return joined.select(F.col("src").alias("seq"),
+                         F.coalesce(F.col("found.seq"), F.col("after.seq")).alias("nxt"))
+
+
+def _window_starts(nodes: DataFrame, succ: DataFrame) -> DataFrame:
+    """Seqs of the window-opening requests, by pointer doubling from each run's first request.
+
+    After round j the marked set holds the first 2^j window starts of every
+    run, so a run with w windows needs about log2(w) rounds of two joins on
+    ``seq``. Each round is checkpointed, which cuts the growing lineage.
+    """
+    checkpoint_root_of(nodes)
+    marked = nodes.filter(F.col("seq") == F.col("run_seq")).select("seq").checkpoint()
+    jump = succ.checkpoint()
+    size = marked.count()
+    while True:
+        reached = (marked.join(jump, "seq").select(F.col("nxt").alias("seq"))
+                   .filter(F.col("seq").isNotNull()))
+        grown = marked.unionByName(reached).distinct().checkpoint()
+        new_size = grown.count()
+        if new_size == size:
+            return grown
+        marked, size = grown, new_size
+        further = jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.seq"), "left")
+        jump = further.select(F.col("a.seq").alias("seq"), F.col("b.nxt").alias("nxt")).checkpoint()
+
+
+def checkpoint_root_of(df: DataFrame) -> None:
+    from ..session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+
+
+def chained_windows(nodes: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> DataFrame:
+    """The window rule for runs of any length, with no run gathered in one task.
+
+    ``nodes`` has ``seq, ts, client, run_ts, run_seq``. Window starts come from
+    :func:`_window_starts`; each request then takes the latest start at or
+    before it (a running value inside its minute, carried across the run's
+    minute summaries) and is numbered inside its window, which spans at most
+    ``seconds`` of one client's requests.
+    """
+    run = ["client", "run_ts", "run_seq"]
+    starts = _window_starts(nodes, _successors(nodes, seconds)).withColumn("__start", F.lit(True))
+    flagged = nodes.join(starts, "seq", "left").withColumn("b", _bucket("ts"))
+    point = F.when(F.col("__start").isNotNull(), F.struct(F.col("ts"), F.col("seq")))
+    inside = (Window.partitionBy(*run, "b").orderBy("ts", "seq")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    per_bucket = flagged.groupBy(*run, "b").agg(F.max(point).alias("__last"))
+    before = Window.partitionBy(*run).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*run, "b", F.last("__last", ignorenulls=True).over(before).alias("__carry"))
+    located = (flagged.withColumn("__own", F.max(point).over(inside))
+               .join(carry, [*run, "b"], "left")
+               .withColumn("__ws", F.coalesce("__own", "__carry")))
+    pos = Window.partitionBy(*run, F.col("__ws.seq")).orderBy("ts", "seq")
+    numbered = located.withColumn("hit", F.row_number().over(pos).cast("int"))
+    return numbered.select("seq", "ts", "client", F.col("__ws.ts").alias("window_start"), "hit",
+                           F.when(F.col("hit") > limit, "over").otherwise("within").alias("decision"))
 
 
 def limited_clients_daily(decided: DataFrame) -> DataFrame:

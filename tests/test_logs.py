@@ -211,3 +211,40 @@ def test_email_violations_equal_model(spark, any_dir):
                 want.add((f"{table}.email", str(int(r["seq"])), r["email"]))
     got = {tuple(r) for r in quality.email_format_violations(spark, any_dir).collect()}
     assert got == want
+
+
+def test_distributed_path_equals_sequential_path(spark, any_dir):
+    log = scan_table(spark, any_dir, "request_log").select("seq", "ts", "client")
+    quick = ratelimit.decisions(log)
+    chained = ratelimit.decisions(log, long_run=0)
+    cols = ["seq", "client", "window_start", "hit", "decision"]
+    a, b = quick.select(*cols), chained.select(*cols)
+    assert a.count() == b.count()
+    assert a.subtract(b).count() == 0 and b.subtract(a).count() == 0
+
+
+def test_dense_client_without_pauses(spark):
+    # Made-up traffic: one client every 0.37 s for 40 minutes, another at random gaps.
+    import random
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 6, 1, 8, 0, 0)
+    rows, t = [], 0.0
+    for i in range(6500):
+        rows.append((i, base + dt.timedelta(seconds=i * 0.37), "10.1.1.1"))
+        t += rnd.expovariate(1 / 20)
+        rows.append((100_000 + i, base + dt.timedelta(seconds=t), "10.2.2.2"))
+    df = spark.createDataFrame(rows, "seq long, ts timestamp, client string")
+    want = {}
+    for client in ("10.1.1.1", "10.2.2.2"):
+        mine = sorted((ts, seq) for seq, ts, c in rows if c == client)
+        start, hits = None, 0
+        for ts, seq in mine:
+            if start is None or ts >= start + dt.timedelta(seconds=60):
+                start, hits = ts, 0
+            hits += 1
+            want[seq] = (start, hits, "over" if hits > 120 else "within")
+    for long_run in (0, 10 ** 9):
+        got = {r.seq: (r.window_start, r.hit, r.decision)
+               for r in ratelimit.decisions(df, long_run=long_run).collect()}
+        assert got == want
+    assert sum(1 for v in want.values() if v[2] == "over") > 0

@@ -142,7 +142,7 @@ def basic_too_long() -> Column:
 
 
 def strict_profile(as_of: dt.date) -> Profile:
-    """Rules of the strictest back end, in the order they are applied."""
+    """The strict profile: every presence, date, id, catalog and width rule, in order."""
     any_missing = F.lit(False)
     for f in STRICT_REQUIRED:
         any_missing = any_missing | _missing(f)
@@ -160,7 +160,7 @@ def strict_profile(as_of: dt.date) -> Profile:
 
 
 def basic_profile() -> Profile:
-    """Rules of the access-controlled back end: presence, id, duplicate, dates, widths."""
+    """The basic profile: presence, id, duplicate, date and width rules only."""
     any_missing = F.lit(False)
     for f in INTAKE_FIELDS:
         any_missing = any_missing | _missing(f)

@@ -56,8 +56,8 @@ def headcount_by_department(employee: DataFrame, catalog_codes: DataFrame,
 
     Null and unmatched codes form one group that is named 'Sin departamento'
     after grouping, so a real department with that label stays apart. ``key``
-    is the employee column compared with department codes; the original back
-    ends compare the work-centre code (``work_center_code``).
+    is the employee column compared with department codes; the legacy report
+    compares the work-centre code (``work_center_code``).
     """
     counts = count_by(employee, key, catalog(catalog_codes, "department"), "department")
     named = counts.select(F.coalesce("department", F.lit(NO_DEPARTMENT)).alias("department"),

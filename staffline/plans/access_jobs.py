@@ -76,7 +76,7 @@ def blocked_guest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blocked_by_day(audit_events_batch(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above, compared with them in the tests.
+# Expected-result SQL (DuckDB) for the jobs above, compared with them in the tests.
 RESOLVE_LOGIN_PRINCIPALS_SQL = r"""
 WITH l AS (SELECT DISTINCT session_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key
            FROM logins WHERE email IS NOT NULL)

@@ -79,7 +79,7 @@ def name_corrections_truncated(spark: SparkSession, tables_dir: str) -> DataFram
     return fixed.select("employee_id", "name")
 
 
-# Reference SQL (DuckDB) for the name corrections, compared with the job in the tests.
+# Expected-result SQL (DuckDB) for the name corrections, compared with the job in the tests.
 NAME_CORRECTIONS_TRUNCATED_SQL = """
 WITH c AS (SELECT employee_id, name, row_number() OVER (PARTITION BY employee_id ORDER BY seq DESC) AS rn
            FROM (SELECT DISTINCT seq, employee_id, name FROM change_requests

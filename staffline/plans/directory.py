@@ -84,7 +84,7 @@ def drop_obsolete_columns(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) for the jobs above, compared with them in the tests.
+# Expected-result SQL (DuckDB) for the jobs above, compared with them in the tests.
 EMPLOYEE_LOOKUPS_SQL = r"""
 SELECT DISTINCT l.seq, l.employee_id, e.name, e.hire_date
 FROM (SELECT seq, regexp_extract(resource, '^/employees/([^/?#]+)$', 1) AS employee_id

@@ -87,7 +87,7 @@ def repair_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     ])
 
 
-# Reference SQL (DuckDB) for the checks above, compared with them in the tests.
+# Expected-result SQL (DuckDB) for the checks above, compared with them in the tests.
 CANONICAL_ID_COLLISIONS_SQL = """
 WITH ids AS (
   SELECT employee_id,

@@ -23,7 +23,7 @@ def headcount_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def headcount_by_department_legacy_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The department headcount joined on the work-centre code, as the original back ends did."""
+    """The legacy department headcount, which compares the work-centre code with department codes."""
     emp, cat = _tables(spark, tables_dir)
     return reports.headcount_by_department(emp, cat, "work_center_code")
 
@@ -91,7 +91,7 @@ def list_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ("kind", "area_code"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating
 # what each report returns; the tests compare the Spark jobs with it.
 
 def _headcount_sql(code: str, catalog: str, label: str) -> str:

@@ -149,12 +149,20 @@ def decisions(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = L
             .select("seq", "ts", "client", F.col("run.ts").alias("run_ts"), F.col("run.seq").alias("run_seq")))
     key = ["client", "run_ts", "run_seq"]
     sizes = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-    sized = runs.join(sizes, key)
+    long_runs = sizes.filter(F.col("__n") > long_run).select(*key)
+    if long_runs.limit(1).count() == 0:
+        return _sorted_runs(runs, key, seconds, limit)
+    # Some run is too long for one task: assign runs once, then split them.
+    checkpoint_root_of(runs)
+    sized = runs.join(sizes, key).checkpoint()
     short = sized.filter(F.col("__n") <= long_run).drop("__n")
-    ordered = (short.repartition(*key).sortWithinPartitions(*key, "ts", "seq"))
-    quick = ordered.mapInPandas(_decide_runs(seconds, limit), DECISION_SCHEMA)
     long = sized.filter(F.col("__n") > long_run).drop("__n")
-    return quick.unionByName(chained_windows(long, seconds, limit))
+    return _sorted_runs(short, key, seconds, limit).unionByName(chained_windows(long, seconds, limit))
+
+
+def _sorted_runs(runs: DataFrame, key: list[str], seconds: int, limit: int) -> DataFrame:
+    ordered = runs.repartition(*key).sortWithinPartitions(*key, "ts", "seq")
+    return ordered.mapInPandas(_decide_runs(seconds, limit), DECISION_SCHEMA)
 
 
 def _bucket(ts) -> "F.Column":

@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC calendar days, adaptive execution with
-# skew splitting, and no web UI.
+# skew splitting, and no web UI. Joins are broadcast only where a side's size
+# is checked (explicit hints) or measured at run time by adaptive execution,
+# never from an on-disk size estimate.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -195,7 +195,8 @@ def _first(rules: list[tuple[str, Column]]) -> Column:
     return F.coalesce(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)) for reason, cond in rules])
 
 
-def _key_state(prepared: DataFrame, stored_ids: DataFrame, exact_key: bool = False) -> DataFrame:
+def _key_state(prepared: DataFrame, stored_ids: DataFrame, exact_key: bool = False,
+               narrow_stored: bool = False) -> DataFrame:
     """Per canonical id: whether it is stored, and the earliest fully valid record."""
     cand = prepared.select(F.col("canon"),
                            F.when(F.col("pre").isNull() & F.col("post").isNull(), F.col("seq"))
@@ -206,12 +207,18 @@ def _key_state(prepared: DataFrame, stored_ids: DataFrame, exact_key: bool = Fal
     stored = (stored_ids.select(stored_key.alias("canon"))
               .filter(F.col("canon").isNotNull())
               .select("canon", F.lit(None).cast("long").alias("cand_seq"), F.lit(True).alias("stored")))
+    if narrow_stored:
+        # A small batch against a large snapshot: keep only the stored ids the
+        # batch mentions before the shuffle (the batch side is measured small
+        # and broadcast at run time).
+        stored = stored.join(cand.select("canon").distinct(), "canon", "left_semi")
     return (cand.unionByName(stored).groupBy("canon")
             .agg(F.max("stored").alias("stored"), F.min("cand_seq").alias("winner_seq")))
 
 
 def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame | None,
-          profile: Profile, as_of: dt.date, materialize: bool = False) -> DataFrame:
+          profile: Profile, as_of: dt.date, materialize: bool = False,
+          narrow_stored: bool = False) -> DataFrame:
     """Every distinct record with ``outcome`` ('accepted' or its first failing rule).
 
     ``records`` has ``seq`` and the 17 raw string fields; ``stored_ids`` has the
@@ -230,7 +237,7 @@ def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame |
         # than deriving them twice unless the rules are expensive.
         checkpoint_root(prepared.sparkSession)
         prepared = prepared.checkpoint(eager=True)
-    state = _key_state(prepared, stored_ids, profile.exact_key)
+    state = _key_state(prepared, stored_ids, profile.exact_key, narrow_stored)
     # Records without a numeric id never match a key; spreading them over
     # distinct keys keeps them from piling into one join task.
     join_key = F.coalesce(F.col("canon"), F.concat(F.lit("#"), F.col("seq").cast("string")))

@@ -35,7 +35,8 @@ def intake_batch(batch: DataFrame, batch_id: int, employee: DataFrame, catalogs:
         fresh = unseen(batch, seen, lo, hi)
         added = read_batches(spark, out_root, EMPLOYEE, before=batch_id, sub="employee_added")
         stored = employee.select("employee_id").unionByName(added.select("employee_id"))
-        judged = intake.judge(fresh, stored, catalogs, intake.strict_profile(as_of), as_of)
+        judged = intake.judge(fresh, stored, catalogs, intake.strict_profile(as_of), as_of,
+                              narrow_stored=True)
         write_intake(judged, batch_path(out_root, batch_id), mode="overwrite")
     finally:
         batch.unpersist()

@@ -12,7 +12,7 @@ parsed or executed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_ymd
@@ -34,6 +34,30 @@ DECLARED = r"^-- Datos de (\S+) \(([0-9]+) registros\)\s*\z"
 EMPTY = r"^-- Tabla (\S+) sin datos\s*\z"
 
 
+def read_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw dump files as ``(file, line_no, value)`` with exact 1-based line numbers.
+
+    Files are read as text lines, split by byte range over many tasks. Within
+    a task the lines of one file arrive in order and, for one file, the
+    ranges are laid out over partitions in offset order, so a line's number
+    is the count of its file's lines in earlier partitions plus its place in
+    its own. Those counts come from a small per-(file, partition) summary.
+    Files are expected in UTF-8.
+    """
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file"), F.spark_partition_id().alias("__p"),
+        F.monotonically_increasing_id().alias("__id"), F.col("value"))
+    parts = lines.groupBy("file", "__p").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    earlier = Window.partitionBy("file").orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("file", "__p", "__first",
+                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    numbered = lines.join(offsets, ["file", "__p"])
+    return numbered.select(
+        F.regexp_extract("file", r"([^/]+)\z", 1).alias("file"),
+        (F.col("__before") + F.col("__id") - F.col("__first") + 1).cast("long").alias("line_no"),
+        "value")
+
+
 def _unquote(text: Column) -> Column:
     return F.replace(F.substring(text, F.lit(2), F.char_length(text) - 2), F.lit("''"), F.lit("'"))
 

@@ -105,3 +105,21 @@ def test_reconcile_statuses(spark, small_dir):
     assert out.filter("status <> 'changed' AND size(differing) > 0").count() == 0
     ids = out.select("employee_id").distinct().count()
     assert ids == out.count()
+
+
+def test_text_files_get_exact_line_numbers(spark, tmp_path):
+    # Made-up dump files; the small split size forces each file over many tasks.
+    want = {}
+    for name, n in (("a.sql", 3000), ("b.sql", 17), ("c.sql", 1)):
+        lines = [f"-- {name} line {i} " + "x" * (i % 37) for i in range(1, n + 1)]
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+        want.update({(name, i + 1): v for i, v in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = dump.read_dump_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 3
+        got = {(r.file, r.line_no): r.value for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == want

@@ -94,3 +94,22 @@ r AS (SELECT DISTINCT seq, ts, client FROM request_log)
 SELECT e.session_id, count(*) AS requests, min(r.ts) AS first_ts, max(r.ts) AS last_ts,
        count(*) FILTER (WHERE e.expired) AS expired_requests, count(DISTINCT r.client) AS clients
 FROM e JOIN r USING (seq) GROUP BY e.session_id"""
+CLASSIFY_PAGE_VIEWS_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, role, token_state, method,
+                  regexp_extract(regexp_replace(resource, '(?s)[?#].*$', ''), '[^/]*$', 0) AS last
+           FROM request_log WHERE method = 'GET'),
+p AS (SELECT seq, role, token_state, CASE WHEN last = '' THEN 'index.html' ELSE last END AS page
+      FROM r WHERE last = '' OR suffix(last, '.html')),
+v AS (SELECT p.*, pp.visibility FROM p LEFT JOIN page_policy pp USING (page))
+SELECT seq, page, CASE
+  WHEN token_state <> 'valid' OR role IS NULL THEN 'login'
+  WHEN role = 'guest' AND page = 'home.html' THEN 'redirect'
+  WHEN page = 'home.html' AND role IN ('hr', 'manager') THEN 'allow'
+  WHEN role = 'guest' AND page = 'guest-home.html' THEN 'allow'
+  WHEN role = 'guest' AND visibility = 'protected' THEN 'block'
+  WHEN visibility = 'public' THEN 'allow'
+  WHEN visibility = 'protected' AND role IN ('hr', 'manager') THEN 'allow'
+  WHEN visibility = 'protected' THEN 'block'
+  WHEN role = 'guest' THEN 'deny'
+  ELSE 'allow' END AS decision
+FROM v"""

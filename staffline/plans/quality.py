@@ -118,3 +118,30 @@ UNION ALL
 SELECT DISTINCT 'support_tickets.type', seq, type FROM support_tickets
 WHERE form = 'support' AND type IS NOT NULL AND type <> ''
   AND type NOT IN ('Técnico', 'Acceso', 'Datos', 'Sugerencia', 'Queja')"""
+
+
+def _width_sql() -> str:
+    parts = []
+    for f, w in EMPLOYEE_WIDTHS.items():
+        n = f"strlen({f})" if w.unit == "bytes" else f"length({f})"
+        parts.append(f"SELECT seq, '{f}' AS field, CAST({n} AS INTEGER) AS measured, {w.limit} AS width "
+                     f"FROM r WHERE {n} > {w.limit}")
+    return "WITH r AS (SELECT DISTINCT * FROM intake_records)\n" + "\nUNION ALL ".join(parts)
+
+
+WIDTH_VIOLATIONS_SQL = _width_sql()
+CATALOG_KEY_COLLISIONS_SQL = r"""
+WITH k AS (SELECT catalog, code AS stored, regexp_replace(code, '^\s+|\s+$', '', 'g') AS code, label
+           FROM catalog_codes)
+SELECT catalog, code, count(DISTINCT stored) AS variants,
+       list_sort(list_distinct(list(label) FILTER (WHERE label IS NOT NULL))) AS labels
+FROM k GROUP BY catalog, code HAVING count(DISTINCT stored) >= 2"""
+EMAIL_FORMAT_VIOLATIONS_SQL = r"""
+SELECT 'employee.email' AS source, employee_id AS row_key, email FROM employee
+WHERE email IS NOT NULL AND email <> '' AND NOT regexp_full_match(email, '[^\s@]+@[^\s@]+\.[^\s@]+')
+UNION ALL
+SELECT DISTINCT 'intake_records.email', CAST(seq AS VARCHAR), email FROM intake_records
+WHERE email IS NOT NULL AND email <> '' AND NOT regexp_full_match(email, '[^\s@]+@[^\s@]+\.[^\s@]+')
+UNION ALL
+SELECT DISTINCT 'support_tickets.email', CAST(seq AS VARCHAR), email FROM support_tickets
+WHERE email IS NOT NULL AND email <> '' AND NOT regexp_full_match(email, '[^\s@]+@[^\s@]+\.[^\s@]+')"""

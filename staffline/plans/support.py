@@ -26,3 +26,12 @@ def ticket_intake_support(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticket_intake_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = tickets.contact_messages(scan_table(spark, tables_dir, "support_tickets"))
     return judged.select("seq", "accepted", "subject_line")
+
+
+# Expected-result SQL (DuckDB) for the contact form, compared with the job in the tests.
+TICKET_INTAKE_CONTACT_SQL = """
+WITH t AS (SELECT DISTINCT seq, name, email, subject, body FROM support_tickets WHERE form = 'contact'),
+j AS (SELECT seq, subject,
+             coalesce(name <> '', false) AND coalesce(email <> '', false) AND coalesce(subject <> '', false)
+             AND coalesce(body <> '', false) AS accepted FROM t)
+SELECT seq, accepted, CASE WHEN accepted THEN subject END AS subject_line FROM j"""

@@ -31,3 +31,11 @@ def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_heavy_clients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratelimit.heavy_clients_daily(_log(spark, tables_dir))
+
+
+# Expected-result SQL (DuckDB) for the fixed one-minute windows, compared with the job in the tests.
+RATE_LIMIT_WINDOWS_SQL = """
+SELECT client, make_timestamp(CAST(floor(epoch_us(ts) / 60000000) AS BIGINT) * 60000000) AS window_start,
+       count(*) AS requests, greatest(count(*) - 120, 0) AS excess
+FROM (SELECT DISTINCT seq, ts, client FROM request_log)
+GROUP BY 1, 2"""

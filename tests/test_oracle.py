@@ -2,12 +2,12 @@
 
 import pytest
 
-from staffline.plans import access_jobs, change_jobs, directory, quality, statistics
+from staffline.plans import access_jobs, change_jobs, directory, quality, statistics, support, traffic
 
 from compare import duck, spark_rows
 
 TABLES = ["employee", "catalog_codes", "intake_records", "change_requests", "logins", "request_log",
-          "support_tickets", "app_users"]
+          "support_tickets", "app_users", "page_policy", "route_policy"]
 
 CASES = [
     (statistics.headcount_by_department, statistics.HEADCOUNT_BY_DEPARTMENT_SQL),
@@ -36,6 +36,12 @@ CASES = [
     (access_jobs.expired_session_requests, access_jobs.EXPIRED_SESSION_REQUESTS_SQL),
     (access_jobs.session_activity, access_jobs.SESSION_ACTIVITY_SQL),
     (change_jobs.name_corrections_truncated, change_jobs.NAME_CORRECTIONS_TRUNCATED_SQL),
+    (quality.width_violations, quality.WIDTH_VIOLATIONS_SQL),
+    (quality.catalog_key_collisions, quality.CATALOG_KEY_COLLISIONS_SQL),
+    (quality.email_format_violations, quality.EMAIL_FORMAT_VIOLATIONS_SQL),
+    (access_jobs.classify_page_views, access_jobs.CLASSIFY_PAGE_VIEWS_SQL),
+    (support.ticket_intake_contact, support.TICKET_INTAKE_CONTACT_SQL),
+    (traffic.rate_limit_windows_batch, traffic.RATE_LIMIT_WINDOWS_SQL),
 ]
 
 

@@ -32,8 +32,16 @@ SUCCESS = {"created": "added", "updated": "updated", "deleted": "deleted"}
 ID_WIDTH, NAME_WIDTH = 10, 25
 
 
-def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """One row per distinct request with its ``outcome`` and parsed ``hire``."""
+def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int = DEFAULT_BLOCK,
+                    initial: DataFrame | None = None) -> DataFrame:
+    """One row per distinct request with its ``outcome``, parsed ``hire`` and ``exists_after``.
+
+    ``exists_after`` is True after a create that passed its own checks, False
+    after a delete with a numeric id, null otherwise. ``initial`` (one row per
+    ``employee_id`` with a boolean ``value``) replaces the stored snapshot as
+    the existence of keys before the first request, as a stream carries it
+    from batch to batch.
+    """
     req = requests.dropDuplicates(["seq"])
     action, key, name = F.col("action"), F.col("employee_id"), F.col("name")
     hire = parse_ymd("hire_date", trim=False)
@@ -46,8 +54,9 @@ def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int =
     event = (F.when(create_ok, F.lit(True))
              .when((action == "delete") & numeric, F.lit(False)))
     req = req.withColumn("hire", hire)
-    # Repeated ids would only be merged by the state aggregate, so no distinct is needed.
-    initial = employee.select("employee_id", F.lit(True).alias("value"))
+    if initial is None:
+        # Repeated ids would only be merged by the state aggregate, so no distinct is needed.
+        initial = employee.select("employee_id", F.lit(True).alias("value"))
     with_state = last_before(req, "employee_id", "seq", event, "__prev", initial=initial,
                              block_size=block_size)
     exists = F.coalesce(F.col("__prev"), F.lit(False))
@@ -63,7 +72,8 @@ def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int =
               F.when(~numeric, "bad_id").when(~exists, "not_found").otherwise("deleted"))
         .otherwise("unknown_action")
     )
-    return with_state.withColumn("outcome", outcome).drop("__prev")
+    return (with_state.withColumn("outcome", outcome).withColumn("exists_after", event)
+            .drop("__prev"))
 
 
 def snapshot_after(outcomes: DataFrame, employee: DataFrame) -> DataFrame:

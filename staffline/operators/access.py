@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import email_key, first_word, request_path, strip_one_trailing_slash
 from .joins import bounded_broadcast
+from .dedupe import once
 
 TOKEN_LIFETIME_SECONDS = 8 * 3600
 STAFF_ROLES = ["hr", "manager"]
@@ -14,7 +15,7 @@ STAFF_ROLES = ["hr", "manager"]
 
 def principals(logins: DataFrame, app_users: DataFrame) -> DataFrame:
     """Each login's typed address matched to a known account (role, first name)."""
-    lg = logins.filter(F.col("email").isNotNull()).dropDuplicates(["session_id"])
+    lg = logins.filter(F.col("email").isNotNull()).transform(once, ["session_id"])
     users = bounded_broadcast(app_users.select(F.col("email").alias("__email"),
                                                F.col("role").alias("user_role"),
                                                first_word("name").alias("first_name")))
@@ -32,8 +33,8 @@ def token_requests(log: DataFrame, logins: DataFrame,
     request exactly at the end is still in time.
     """
     req = (log.filter((F.col("token_state") == "valid") & F.col("session_id").isNotNull())
-           .dropDuplicates(["seq"]))
-    issued = (logins.dropDuplicates(["session_id"])
+           .transform(once, ["seq"]))
+    issued = (logins.transform(once, ["session_id"])
               .select(F.col("session_id").alias("__sid"), "issued_at"))
     joined = req.join(issued, F.col("session_id") == F.col("__sid"), "left")
     limit = F.col("issued_at") + F.expr(f"INTERVAL {int(lifetime_seconds)} SECONDS")
@@ -165,7 +166,7 @@ def classify_requests(log: DataFrame, policy: DataFrame) -> DataFrame:
     routes = compiled_routes(policy)
     if routes is None:
         return join_routes(log, policy)
-    return match_routes(log, routes).dropDuplicates(["seq"])
+    return match_routes(log, routes).transform(once, ["seq"])
 
 
 def audit_rows(decisions: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def page_views(log: DataFrame, pages: DataFrame) -> DataFrame:
            .withColumn("__last", last)
            .filter(F.col("__last").endswith(".html") | (F.col("__last") == ""))
            .withColumn("page", F.when(F.col("__last") == "", F.lit("index.html")).otherwise(F.col("__last")))
-           .dropDuplicates(["seq"]))
+           .transform(once, ["seq"]))
     vis = bounded_broadcast(pages.select(F.col("page").alias("__page"), "visibility"))
     joined = req.join(vis, F.col("page") == F.col("__page"), "left")
     role, page, v = F.col("role"), F.col("page"), F.col("visibility")

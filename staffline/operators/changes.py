@@ -27,6 +27,7 @@ from ..specs import EMPLOYEE_NAMES
 from .cleaning import truncate_to_width
 from .joins import bounded_broadcast
 from .sequence import DEFAULT_BLOCK, last_before
+from .dedupe import once
 
 SUCCESS = {"created": "added", "updated": "updated", "deleted": "deleted"}
 ID_WIDTH, NAME_WIDTH = 10, 25
@@ -42,7 +43,7 @@ def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int =
     the existence of keys before the first request, as a stream carries it
     from batch to batch.
     """
-    req = requests.dropDuplicates(["seq"])
+    req = requests.transform(once, ["seq"])
     action, key, name = F.col("action"), F.col("employee_id"), F.col("name")
     hire = parse_ymd("hire_date", trim=False)
     too_long = (F.coalesce(F.char_length(key) > ID_WIDTH, F.lit(False))
@@ -131,7 +132,7 @@ def recent_per_owner(feed: DataFrame, n: int = 20) -> DataFrame:
 def audit_trail(outcomes: DataFrame, logins: DataFrame, app_users: DataFrame) -> DataFrame:
     """Successful changes with the account behind each request's session."""
     ok = outcomes.filter(F.col("outcome").isin(list(SUCCESS)))
-    sessions = logins.dropDuplicates(["session_id"]).select(
+    sessions = logins.transform(once, ["session_id"]).select(
         F.col("session_id").alias("__sid"), email_key("email").alias("actor"),
         F.col("role").alias("actor_role"))
     users = bounded_broadcast(app_users.select(F.col("email").alias("__known")).distinct())

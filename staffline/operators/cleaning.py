@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import age_on
 from ..specs import DEFAULT_EMAIL, DIRECTORY_DIMENSIONS, Dimension
 from .joins import bounded_broadcast
+from .dedupe import once
 
 # Column order of the employee directory.
 DIRECTORY_COLUMNS = [
@@ -30,7 +31,7 @@ def employee_directory(employee: DataFrame, catalog_codes: DataFrame,
     """
     wanted = [d.catalog for d in dimensions]
     cats = (catalog_codes.filter(F.col("catalog").isin(wanted))
-            .dropDuplicates(["catalog", "code"])
+            .transform(once, ["catalog", "code"])
             .select("catalog", "code", "label"))
     cats = bounded_broadcast(cats)
     out = employee

@@ -28,6 +28,7 @@ from ..functions.text import canonical_digits, full_trim, is_ascii_digits, is_bl
 from ..session import checkpoint_root
 from ..specs import INTAKE_FIELDS
 from .joins import bounded_broadcast
+from .dedupe import once
 
 CODE_FIELDS = ["marital_code", "risk_code", "nationality_code", "pension_code",
                "work_center_code", "job_code", "insurer_code", "area_code"]
@@ -226,7 +227,7 @@ def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame |
     ``outcome``, ``canon``, the parsed dates (``d_*``), ``calc_age``, trimmed
     values (``t_*``) and ``dup`` (the id is taken, as the duplicate rule sees it).
     """
-    recs = records.dropDuplicates(["seq"])
+    recs = records.transform(once, ["seq"])
     prepared = _prepare(recs, catalog_codes, as_of, profile.exact_key)
     prepared = prepared.withColumn("pre", _first(profile.pre)).withColumn("post", _first(profile.post))
     if materialize:

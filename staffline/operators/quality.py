@@ -13,6 +13,7 @@ from ..functions.encoding import is_damaged, repair_text
 from ..functions.text import canonical_digits, email_is_valid, full_trim
 from ..specs import CODE_DIMENSIONS, Width
 from .joins import bounded_broadcast
+from .dedupe import once
 
 
 def canonical_id_collisions(employee: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def width_violations(records: DataFrame, widths: dict[str, Width], key: str = "s
     ]
     found = records.select(key, F.explode(F.array_compact(F.array(*checks))).alias("v"))
     return (found.select(key, "v.field", "v.measured", "v.width")
-            .dropDuplicates([key, "field"]))
+            .transform(once, [key, "field"]))
 
 
 def email_violations(df: DataFrame, source: str, key: Column, email: str = "email") -> DataFrame:
@@ -61,7 +62,7 @@ def email_violations(df: DataFrame, source: str, key: Column, email: str = "emai
     bad = df.filter(c.isNotNull() & (c != "") & ~email_is_valid(c))
     return (bad.select(F.lit(source).alias("source"), key.cast("string").alias("row_key"),
                        c.alias("email"))
-            .dropDuplicates(["source", "row_key"]))
+            .transform(once, ["source", "row_key"]))
 
 
 def domain_violations(df: DataFrame, source: str, column: str, allowed: list[str],
@@ -70,7 +71,7 @@ def domain_violations(df: DataFrame, source: str, column: str, allowed: list[str
     c = F.col(column)
     bad = df.filter(c.isNotNull() & (c != "") & ~c.isin(allowed))
     return (bad.select(F.lit(source).alias("source"), F.col(key), c.alias("value"))
-            .dropDuplicates(["source", key]))
+            .transform(once, ["source", key]))
 
 
 def orphan_codes(employee: DataFrame, catalog_codes: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def damaged_text(df: DataFrame, source: str, key: Column, column: str) -> DataFr
     bad = df.filter(is_damaged(c))
     return (bad.select(F.lit(source).alias("source"), key.cast("string").alias("row_key"),
                        c.alias("original"), repair_text(c).alias("repaired"))
-            .dropDuplicates(["source", "row_key"]))
+            .transform(once, ["source", "row_key"]))
 
 
 def key_violations(df: DataFrame, table: str, key: list[str]) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import utc_day
+from .dedupe import once
 
 WINDOW_SECONDS = 60
 LIMIT = 120
@@ -42,7 +43,7 @@ DECISION_SCHEMA = T.StructType([
 
 def fixed_windows(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> DataFrame:
     """Requests per client and aligned window, with the excess over ``limit``."""
-    req = requests.dropDuplicates(["seq"])
+    req = requests.transform(once, ["seq"])
     counts = req.groupBy("client", F.window("ts", f"{seconds} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"))
     return counts.select("client", F.col("w.start").alias("window_start"), "requests",
@@ -144,7 +145,7 @@ def decisions(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = L
     client that never pauses for a full window) go through
     :func:`chained_windows`, which never puts a run in one task.
     """
-    req = requests.dropDuplicates(["seq"]).select("seq", "ts", "client")
+    req = requests.transform(once, ["seq"]).select("seq", "ts", "client")
     runs = (_runs(req, seconds)
             .select("seq", "ts", "client", F.col("run.ts").alias("run_ts"), F.col("run.seq").alias("run_seq")))
     key = ["client", "run_ts", "run_seq"]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import catalog
 from ..specs import DEPARTMENT, NO_DATA, NO_DEPARTMENT
 from .joins import bounded_broadcast
+from .dedupe import once
 
 
 def _labels(dim: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def dashboard_series(employee: DataFrame, catalog_codes: DataFrame) -> DataFrame
     cats = dict((cat, d) for d, cat in labelled)
     mapping = F.create_map(*[x for cat, d in cats.items() for x in (F.lit(cat), F.lit(d))])
     dims = (catalog_codes.filter(F.col("catalog").isin(list(cats)))
-            .dropDuplicates(["catalog", "code"])
+            .transform(once, ["catalog", "code"])
             .select(mapping[F.col("catalog")].alias("__dim"), F.col("code").alias("__code"),
                     F.col("label")))
     joined = per_code.join(bounded_broadcast(dims),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import full_trim, is_blank_or_null
+from .dedupe import once
 
 TEXT_FIELDS = ["name", "email", "subject", "body"]
 
@@ -17,7 +18,7 @@ def support_tickets(tickets: DataFrame) -> DataFrame:
     body with line breaks as '<br>'. The type is taken as it is, so a blank
     type still counts as present.
     """
-    t = tickets.filter(F.col("form") == "support").dropDuplicates(["seq"])
+    t = tickets.filter(F.col("form") == "support").transform(once, ["seq"])
     t = t.select("seq", "ts", "form", "type", *[full_trim(f).alias(f) for f in TEXT_FIELDS])
     accepted = ~is_blank_or_null("type")
     for f in TEXT_FIELDS:
@@ -33,7 +34,7 @@ def support_tickets(tickets: DataFrame) -> DataFrame:
 
 def contact_messages(tickets: DataFrame) -> DataFrame:
     """Contact-form messages: nothing is trimmed; name, e-mail, subject and body are required."""
-    t = tickets.filter(F.col("form") == "contact").dropDuplicates(["seq"])
+    t = tickets.filter(F.col("form") == "contact").transform(once, ["seq"])
     accepted = F.lit(True)
     for f in TEXT_FIELDS:
         accepted = accepted & ~is_blank_or_null(f)
@@ -46,7 +47,7 @@ def ticket_decisions(tickets: DataFrame) -> DataFrame:
     sup = support_tickets(tickets).select("seq", "ts", "form", "accepted", "subject_line")
     con = contact_messages(tickets).select("seq", "ts", "form", "accepted", "subject_line")
     other = (tickets.filter(~F.col("form").isin("support", "contact") | F.col("form").isNull())
-             .dropDuplicates(["seq"])
+             .transform(once, ["seq"])
              .select("seq", "ts", "form", F.lit(False).alias("accepted"),
                      F.lit(None).cast("string").alias("subject_line")))
     return sup.unionByName(con).unionByName(other)

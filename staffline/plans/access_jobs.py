@@ -9,6 +9,7 @@ from ..functions.dates import utc_day
 from ..functions.text import email_key
 from ..operators import access
 from ..sources.tables import scan_table
+from ..operators.dedupe import once
 
 AUDIT_RETAINED = 1000
 AUDIT_TAIL = 100
@@ -53,7 +54,7 @@ def audit_events_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retained_last(audit: DataFrame, n: int = AUDIT_RETAINED) -> DataFrame:
     """The ``n`` entries with the highest seq, each once."""
-    return (audit.dropDuplicates(["seq"]).orderBy(F.desc("seq")).limit(n)
+    return (audit.transform(once, ["seq"]).orderBy(F.desc("seq")).limit(n)
             .select("seq", "ts", "type"))
 
 
@@ -67,7 +68,7 @@ def tail(retained: DataFrame, n: int = AUDIT_TAIL) -> DataFrame:
 
 def blocked_by_day(audit: DataFrame) -> DataFrame:
     """Security audit events per UTC day and account (trimmed, lower-cased e-mail)."""
-    sec = audit.filter(F.col("type") == "SECURITY").dropDuplicates(["seq"])
+    sec = audit.filter(F.col("type") == "SECURITY").transform(once, ["seq"])
     return (sec.groupBy(utc_day("ts").alias("day"), email_key("email").alias("account"))
             .agg(F.count(F.lit(1)).alias("events")))
 

@@ -12,6 +12,7 @@ from ..operators import cleaning
 from ..session import new_work_dir
 from ..sources.tables import scan_table
 from ..specs import DEFAULT_EMAIL, EMPLOYEE_WIDTHS
+from ..operators.dedupe import once
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -49,7 +50,7 @@ def employee_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
     emp = scan_table(spark, tables_dir, "employee").select("employee_id", "name", "hire_date")
     lookups = (log.filter((F.col("method") == "GET") & F.col("resource").rlike(LOOKUP_PATTERN))
                .select("seq", F.regexp_extract("resource", LOOKUP_PATTERN, 1).alias("employee_id"))
-               .dropDuplicates(["seq"]))
+               .transform(once, ["seq"]))
     return lookups.join(emp, "employee_id").select("seq", "employee_id", "name", "hire_date")
 
 

@@ -106,9 +106,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 & (F.size("vals") == F.size("columns"))
                 & (F.size(F.array_distinct("columns")) == F.size("columns"))
                 & F.forall("vals", lambda x: (x["kind"] != "date") | x["date"].isNotNull()))
-    return (parsed.withColumn("readable", F.coalesce(readable, F.lit(False)))
+    full = (parsed.withColumn("readable", F.coalesce(readable, F.lit(False)))
             .withColumn("layout", is_layout(F.col("value")))
             .drop("__list_ok"))
+    # The parsed fields come out of a one-element explode: later filters on
+    # them (readable, table_name) cannot be pushed below it, so each line is
+    # split and decoded once instead of once per filter and projection.
+    fields = full.columns
+    return (full.select(F.explode(F.array(F.struct(*fields))).alias("__p"))
+            .select(*[F.col(f"__p.{c}").alias(c) for c in fields]))
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:

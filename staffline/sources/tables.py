@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..specs import SCHEMAS
+from ..operators.dedupe import once
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,4 +40,4 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def catalog(catalog_codes: DataFrame, name: str) -> DataFrame:
     """Rows of one code catalog, with copies of a (catalog, code) pair removed."""
     return (catalog_codes.filter(F.col("catalog") == F.lit(name))
-            .dropDuplicates(["catalog", "code"]))
+            .transform(once, ["catalog", "code"]))

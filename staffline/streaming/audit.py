@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import utc_day
 from ..operators import access
 from .common import LATENESS, batch_ids, batch_path, path_exists, stream_table
+from ..operators.dedupe import once
 
 RETAINED = 1000
 
@@ -50,7 +51,7 @@ def retained_batch(batch: DataFrame, batch_id: int, root: str, n: int = RETAINED
     earlier = [i for i in batch_ids(spark, root) if i < batch_id]
     if earlier:
         rows = spark.read.parquet(batch_path(root, earlier[-1])).unionByName(rows)
-    kept = rows.dropDuplicates(["seq"]).orderBy(F.desc("seq")).limit(n)
+    kept = rows.transform(once, ["seq"]).orderBy(F.desc("seq")).limit(n)
     kept.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 

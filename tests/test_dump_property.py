@@ -11,13 +11,12 @@ from staffline.specs import EMPLOYEE, EMPLOYEE_NAMES
 
 # Made-up values: text drawn from characters that stress the statement format.
 ALPHABET = list("abcXYZ ñÁé'\",;()-_/NULTO_DATE0123456789😀\t")
-text = st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=30), st.sampled_from(["NULL", "'", "''", ");", ""]))
+text = st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=30),
+                 st.sampled_from(["NULL", "'", "''", ");", ""]))
 dates = st.one_of(st.none(), st.dates(min_value=dt.date(1000, 1, 1), max_value=dt.date(2999, 12, 31)))
 ages = st.one_of(st.none(), st.integers(min_value=0, max_value=120))
 
 
-
-
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(text, text, dates, ages, text), min_size=1, max_size=60))
 def test_round_trip(spark, rows):

@@ -107,3 +107,18 @@ SELECT employee_id, CAST(coalesce(CASE WHEN stored_age <> 0 THEN stored_age END,
        AS shown_age
 FROM ({CURRENT_AGE_SQL})"""
 EMAIL_BACKFILL_SQL = "SELECT employee_id, coalesce(email, 'sincorreo@empresa.com') AS email FROM employee"
+
+
+def _directory_sql() -> str:
+    from ..specs import DIRECTORY_DIMENSIONS
+    joins, labels = [], {}
+    for i, d in enumerate(DIRECTORY_DIMENSIONS):
+        joins.append(f"LEFT JOIN (SELECT DISTINCT code, label FROM catalog_codes WHERE catalog = '{d.catalog}') "
+                     f"c{i} ON e.{d.code_column} = c{i}.code")
+        labels[d.label_name] = f"c{i}.label"
+    cols = [f"{labels[c]} AS {c}" if c in labels and c not in ("sex",) else f"e.{c}"
+            for c in cleaning.DIRECTORY_COLUMNS]
+    return "SELECT " + ", ".join(cols) + "\nFROM employee e\n" + "\n".join(joins)
+
+
+EMPLOYEE_DIRECTORY_SQL = _directory_sql()

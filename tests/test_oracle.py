@@ -26,6 +26,7 @@ CASES = [
     (statistics.list_departments, statistics.LIST_DEPARTMENTS_SQL),
     (statistics.dashboard_series, statistics.DASHBOARD_SERIES_SQL),
     (directory.employee_lookups, directory.EMPLOYEE_LOOKUPS_SQL),
+    (directory.employee_directory, directory.EMPLOYEE_DIRECTORY_SQL),
     (directory.current_age, directory.CURRENT_AGE_SQL),
     (directory.age_fallback, directory.AGE_FALLBACK_SQL),
     (directory.email_backfill, directory.EMAIL_BACKFILL_SQL),

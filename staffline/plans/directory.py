@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ..operators import cleaning
 from ..session import new_work_dir
 from ..sources.tables import scan_table
-from ..specs import DEFAULT_EMAIL, EMPLOYEE_WIDTHS
+from ..specs import DEFAULT_EMAIL, EMPLOYEE_NAMES, EMPLOYEE_WIDTHS
 from ..operators.dedupe import once
 
 AS_OF = dt.date(2026, 1, 1)
@@ -122,3 +122,5 @@ def _directory_sql() -> str:
 
 
 EMPLOYEE_DIRECTORY_SQL = _directory_sql()
+DROP_OBSOLETE_COLUMNS_SQL = ("SELECT " + ", ".join(c for c in EMPLOYEE_NAMES if c not in OBSOLETE_COLUMNS)
+                             + " FROM employee")

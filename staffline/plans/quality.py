@@ -145,3 +145,18 @@ WHERE email IS NOT NULL AND email <> '' AND NOT regexp_full_match(email, '[^\s@]
 UNION ALL
 SELECT DISTINCT 'support_tickets.email', CAST(seq AS VARCHAR), email FROM support_tickets
 WHERE email IS NOT NULL AND email <> '' AND NOT regexp_full_match(email, '[^\s@]+@[^\s@]+\.[^\s@]+')"""
+
+
+def _key_sql() -> str:
+    parts = []
+    for t, key in PRIMARY_KEYS.items():
+        k = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '<null>')" for c in key)
+        null = " OR ".join(f"{c} IS NULL" for c in key)
+        cols = ", ".join(key)
+        parts.append(f"SELECT '{t}' AS table_name, {k} AS key, count(*) AS rows, "
+                     f"CASE WHEN {null} THEN 'null_key' ELSE 'repeated_key' END AS problem "
+                     f"FROM {t} GROUP BY {cols} HAVING count(*) > 1 OR bool_or({null})")
+    return "\nUNION ALL ".join(parts)
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = _key_sql()

@@ -66,3 +66,12 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day("t")).collect()[0][0] == dt.date(2025, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_key_violations_report_null_and_repeated_keys(spark):
+    from staffline.operators.quality import key_violations
+    # Made-up catalog rows: one repeated pair and one null code.
+    df = spark.createDataFrame([("job", "C1"), ("job", "C1"), ("job", None), ("area", "A1")],
+                               "catalog string, code string")
+    got = sorted(tuple(r) for r in key_violations(df, "catalog_codes", ["catalog", "code"]).collect())
+    assert got == [("catalog_codes", "job|<null>", 1, "null_key"), ("catalog_codes", "job|C1", 2, "repeated_key")]

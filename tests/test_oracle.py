@@ -7,7 +7,7 @@ from staffline.plans import access_jobs, change_jobs, directory, quality, statis
 from compare import duck, spark_rows
 
 TABLES = ["employee", "catalog_codes", "intake_records", "change_requests", "logins", "request_log",
-          "support_tickets", "app_users", "page_policy", "route_policy"]
+          "support_tickets", "app_users", "page_policy", "route_policy", "dump_lines"]
 
 CASES = [
     (statistics.headcount_by_department, statistics.HEADCOUNT_BY_DEPARTMENT_SQL),
@@ -27,6 +27,8 @@ CASES = [
     (statistics.dashboard_series, statistics.DASHBOARD_SERIES_SQL),
     (directory.employee_lookups, directory.EMPLOYEE_LOOKUPS_SQL),
     (directory.employee_directory, directory.EMPLOYEE_DIRECTORY_SQL),
+    (directory.drop_obsolete_columns, directory.DROP_OBSOLETE_COLUMNS_SQL),
+    (quality.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),
     (directory.current_age, directory.CURRENT_AGE_SQL),
     (directory.age_fallback, directory.AGE_FALLBACK_SQL),
     (directory.email_backfill, directory.EMAIL_BACKFILL_SQL),

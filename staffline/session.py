@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,11 +58,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of ``job`` inside the shared folder."""
+    """A new, unique path for one run of ``job`` inside the shared folder; Spark creates it when it writes."""
     root = checkpoint_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{job}-{uuid.uuid4().hex[:12]}"

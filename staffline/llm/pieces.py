@@ -47,11 +47,47 @@ def id_bytes(encoding) -> bytes:
     return ids.tobytes()
 
 
+# White space, letters that every version of Unicode calls letters, then ASCII signs but
+# the apostrophe: byte-level tokenizers split such a piece between letters and signs only.
+PLAIN_PIECE = re.compile(rb"( ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, int]:
+    """The letter that byte-level vocabularies write for each byte: itself if printable, else one from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 0x100 + i for i, b in enumerate(others)}
+
+
+class PlainPieces:
+    """Ids of plain pieces of a byte-level tokenizer, straight from its merges, as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer):
+        self.merge, self.letters, self.parts = tokenizer.model.tokenize, byte_letters(), {b"": b""}
+
+    def part(self, part: bytes) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > REMEMBERED_PIECES:
+                self.parts = {b"": b""}
+            ids = array("I", [t.id for t in self.merge(part.decode("latin-1").translate(self.letters))]).tobytes()
+            self.parts[part] = ids
+        return ids
+
+    def __call__(self, piece: bytes) -> bytes | None:
+        match = PLAIN_PIECE.fullmatch(piece)
+        return self.part(match[1]) + self.part(match[2]) if match else None
+
+
 class PieceMemory:
-    """Values of pieces, looked up or computed from the tokenizer's encoding of the piece."""
+    """Values of pieces, looked up or computed from the tokenizer's encoding of the piece.
+
+    ``known`` values are never forgotten; ``plain`` may give the value of simple pieces faster.
+    """
 
-    def __init__(self, tokenizer, value: Callable, known: dict | None = None, limit: int = REMEMBERED_PIECES):
-        self.tokenizer, self.value, self.known, self.limit = tokenizer, value, known or {}, limit
+    def __init__(self, tokenizer, value: Callable, known: dict | None = None, plain: Callable | None = None,
+                 limit: int = REMEMBERED_PIECES):
+        self.tokenizer, self.value, self.known, self.plain, self.limit = tokenizer, value, known or {}, plain, limit
         self.values = dict(self.known)
 
     def learn(self, texts: Iterable[list[bytes]]) -> Callable[[bytes], object]:
@@ -59,6 +95,9 @@ class PieceMemory:
         if len(self.values) > self.limit + len(self.known):
             self.values = dict(self.known)
         new = list(set().union(*texts).difference(self.values))
+        if self.plain:
+            self.values.update((p, v) for p in new if (v := self.plain(p)) is not None)
+            new = [p for p in new if p not in self.values]
         for piece, encoding in zip(new, encoded(self.tokenizer, new)):
             self.values[piece] = self.value(encoding)
         return self.values.__getitem__

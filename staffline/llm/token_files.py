@@ -9,6 +9,7 @@ reader can find an id range by its offsets and unpack just those blocks with num
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -21,7 +22,8 @@ from pyspark.sql import Window as W
 
 from ..session import new_work_dir
 from .common import read_table, saved, slices, small_or_shuffled, text_bytes
-from .pieces import OTHER_SPACE, SPACED_PIECE, PieceMemory, encoded, id_bytes, load_tokenizer, read_definition
+from .pieces import (OTHER_SPACE, SPACED_PIECE, PieceMemory, PlainPieces, encoded, id_bytes, load_tokenizer,
+                     read_definition)
 
 BLOCK_IDS = 1 << 16
 
@@ -61,11 +63,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     largest = max(load_tokenizer(definition).get_vocab_size(with_added_tokens=True) - 1, end_id or 0)
     bits = max(largest.bit_length(), 1)
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
+    settings = json.loads(definition)
+    splits = settings["pre_tokenizer"] or {}
+    byte_level = (splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
+                  and settings["normalizer"] is None)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
         tokenizer = load_tokenizer(shared.value)
-        memory = PieceMemory(tokenizer, id_bytes)
+        memory = PieceMemory(tokenizer, id_bytes, plain=PlainPieces(tokenizer) if byte_level else None)
         part, start = TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 

@@ -18,5 +18,5 @@ def once(df: DataFrame, keys: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.distinct()
-    picked = df.groupBy(*keys).agg(F.first(F.struct(*others)).alias("__row"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
+    # One aggregate per column, so that columns nobody reads are pruned from the scan.
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in others]).select(*df.columns)

@@ -280,17 +280,14 @@ def distinct_clients_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def heavy_clients_daily(requests: DataFrame, share: float = 0.01) -> DataFrame:
-    """Per UTC day, clients sending at least ``share`` of the day's requests.
-
-    Counts are map-side partial aggregates per (day, client); repeated
-    deliveries are not removed, which keeps the job to one shuffle of small
-    partial counts and stays within the error allowed for the estimates. The
-    cut-off sits at three quarters of ``share`` of the day's total, so a
-    client at the threshold is never lost to that over-count, while one at
-    half of it never qualifies.
+    """Per UTC day, clients sending at least ``share`` of the day's requests, repeated deliveries counted once.
+
+    Exact counts by partial aggregation: after repeats are removed, only one row per
+    (day, client) and task is shuffled.
     """
+    requests = requests.select("seq", "ts", "client").distinct()
     per = requests.groupBy(utc_day("ts").alias("day"), "client").agg(F.count(F.lit(1)).alias("n"))
     totals = per.groupBy("day").agg(F.sum("n").alias("total"))
     return (per.join(totals, "day")
-            .filter(F.col("n") >= F.lit(0.75 * share) * F.col("total"))
+            .filter(F.col("n") >= F.lit(share) * F.col("total"))
             .select("day", "client", F.col("n").cast("double").alias("requests_estimate")))

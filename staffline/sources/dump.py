@@ -19,7 +19,8 @@ from ..functions.dates import parse_ymd
 from ..specs import (DEPTO_AREA_COLUMN, DEPTO_KIND_COLUMN, DUMP_CATALOG_TABLES, EMPLOYEE_NAMES,
                      PERSONA_COLUMNS)
 
-STATEMENT = r"^INSERT INTO (\S+) \((.*?)\) VALUES \((.*)\);\z"
+# (?s): text values may hold any character, line separators included.
+STATEMENT = r"(?s)^INSERT INTO (\S+) \((.*?)\) VALUES \((.*)\);\z"
 _QUOTED = r"'(?:[^']++|'')*+'"
 _TO_DATE = rf"TO_DATE\(\s*{_QUOTED}\s*,\s*{_QUOTED}\s*\)"
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"

@@ -1,53 +1,63 @@
 """The audit log, maintained continuously from the request log.
 
-Two queries read the same request stream. The first writes audit records
-to a table partitioned by UTC day through the file sink, whose checkpoint
-makes restarts exactly-once; repeated deliveries are dropped with state
-bounded by the watermark. The second keeps the newest entries as a small
-table replaced after every micro-batch (one version folder per batch).
+Two queries read the same request stream. The first appends audit records to a
+table partitioned by UTC day, one folder per micro-batch, which a replay replaces;
+a request already recorded is skipped, however late it is repeated. The second
+keeps the newest entries as a small table replaced after every micro-batch (one
+version folder per batch).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import utc_day
 from ..operators import access
-from .common import LATENESS, batch_ids, batch_path, path_exists, stream_table
+from .common import batch_ids, batch_path, path_exists, read_batches, seq_bounds, stream_table, unseen
 from ..operators.dedupe import once
 
 RETAINED = 1000
+DAY_WRITERS = 4
+AUDIT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
+                      *[T.StructField(c, T.StringType()) for c in ("type", "email", "role", "path", "message")],
+                      T.StructField("day", T.DateType())])
 
 
-def audit_stream(log: DataFrame, policy: DataFrame) -> DataFrame:
-    routes = access.compiled_routes(policy)
-    if routes is None:
-        raise ValueError("route policy too large to compile for streaming")
-    once = log.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["seq"])
-    return access.audit_rows(access.match_routes(once, routes)).withColumn("day", utc_day("ts"))
+def audit_batch(batch: DataFrame, batch_id: int, policy: DataFrame, root: str) -> None:
+    """Append the audit records of one micro-batch, leaving out requests that an earlier one recorded.
+
+    However late a request arrives, it is recorded. Each day's rows are spread over
+    ``DAY_WRITERS`` tasks.
+    """
+    rows = access.audit_rows(access.classify_requests(batch, policy)).withColumn("day", utc_day("ts")).persist()
+    try:
+        lo, hi = seq_bounds(rows)
+        fresh = unseen(rows, read_batches(batch.sparkSession, root, AUDIT, before=batch_id), lo, hi)
+        (fresh.repartition("day", F.pmod(F.xxhash64("seq"), F.lit(DAY_WRITERS)))
+         .write.mode("overwrite").partitionBy("day").parquet(batch_path(root, batch_id)))
+    finally:
+        rows.unpersist()
 
 
 def start_audit_stream(spark: SparkSession, source: str, policy: DataFrame, out_root: str, checkpoint: str,
                        files_per_trigger: int | None = 1) -> StreamingQuery:
     log = stream_table(spark, source, "request_log", files_per_trigger)
-    # One writer per day: a micro-batch writes one file per day it touches
-    # instead of one per task and day.
-    rows = audit_stream(log, policy).repartition("day")
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .partitionBy("day").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start(f"{out_root}/audit"))
+    return (log.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, i: audit_batch(df, i, policy, f"{out_root}/audit"))
+            .trigger(availableNow=True).start())
 
 
 def read_audit(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/audit")
+    return read_batches(spark, f"{out_root}/audit", AUDIT)
 
 
-def retained_batch(batch: DataFrame, batch_id: int, root: str, n: int = RETAINED) -> None:
+def retained_batch(batch: DataFrame, batch_id: int, policy: DataFrame, root: str, n: int = RETAINED) -> None:
     """Replace the retained log: the previous version plus this batch, newest ``n`` by seq."""
     spark = batch.sparkSession
-    rows = batch.select("seq", "ts", "type")
+    rows = access.audit_rows(access.classify_requests(batch, policy)).select("seq", "ts", "type")
     earlier = [i for i in batch_ids(spark, root) if i < batch_id]
     if earlier:
         rows = spark.read.parquet(batch_path(root, earlier[-1])).unionByName(rows)
@@ -58,10 +68,8 @@ def retained_batch(batch: DataFrame, batch_id: int, root: str, n: int = RETAINED
 def start_retained_stream(spark: SparkSession, source: str, policy: DataFrame, out_root: str, checkpoint: str,
                           files_per_trigger: int | None = 1, n: int = RETAINED) -> StreamingQuery:
     log = stream_table(spark, source, "request_log", files_per_trigger)
-    routes = access.compiled_routes(policy)
-    rows = access.audit_rows(access.match_routes(log, routes))
-    return (rows.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, i: retained_batch(df, i, f"{out_root}/retained", n))
+    return (log.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, i: retained_batch(df, i, policy, f"{out_root}/retained", n))
             .trigger(availableNow=True).start())
 
 

@@ -9,14 +9,12 @@ folders of lower batch ids only.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ..specs import SCHEMAS
 
-# Rows may arrive this late (by event time) and still be counted.
+# The per-client limiter keeps a client's state this long, by event time.
 LATENESS = "3 days"
 
 
@@ -58,14 +56,16 @@ def batch_path(root: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None,
                  sub: str = "") -> DataFrame:
-    """Union of the outputs of earlier batches (all of them when ``before`` is None)."""
+    """Outputs of earlier batches in one scan (all of them when ``before`` is None)."""
     ids = [i for i in batch_ids(spark, root) if before is None or i < before]
     paths = [batch_path(root, i) + (f"/{sub}" if sub else "") for i in ids]
     paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema)
-    frames = [spark.read.schema(schema).parquet(p) for p in paths]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    reader = spark.read.schema(schema)
+    if not sub:
+        reader = reader.option("basePath", root)  # batches may be partitioned further
+    return reader.parquet(*paths).select(*schema.names)
 
 
 def seq_bounds(df: DataFrame) -> tuple[int | None, int | None]:

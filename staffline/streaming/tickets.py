@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import tickets
+from ..operators.dedupe import once
 from .common import batch_path, read_batches, seq_bounds, stream_table, unseen
 
 _SEQ = T.StructType([T.StructField("seq", T.LongType())])
@@ -20,7 +21,7 @@ def ticket_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     try:
         lo, hi = seq_bounds(batch)
         seen = read_batches(spark, out_root, _SEQ, before=batch_id, sub="decided")
-        fresh = unseen(batch, seen, lo, hi)
+        fresh = unseen(once(batch, ["seq"]), seen, lo, hi)
         out = batch_path(out_root, batch_id)
         tickets.ticket_decisions(fresh).write.mode("overwrite").parquet(f"{out}/decided")
         decided = spark.read.parquet(f"{out}/decided")

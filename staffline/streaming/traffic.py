@@ -1,8 +1,7 @@
 """Rate limiting run continuously over the request log.
 
-- Fixed one-minute windows: repeated deliveries are dropped and windows are
-  counted with state bounded by the watermark; the file sink appends each
-  window once the watermark has passed it, so it is final when written.
+- Fixed one-minute windows: every micro-batch writes the counts of the requests it
+  sees first, and readers add them up, so a request counts once however late it comes.
 - Opening windows: per-client state ``(window start, hits, last request)``
   kept across micro-batches with ``applyInPandasWithState``; a client's state
   expires once the watermark passes the end of its window. Rows older than the
@@ -21,24 +20,42 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..operators.ratelimit import LIMIT, WINDOW_SECONDS
-from .common import LATENESS, stream_table
+from ..operators.dedupe import once
+from ..operators.ratelimit import LIMIT, WINDOW_SECONDS, fixed_windows
+from .common import LATENESS, batch_path, read_batches, seq_bounds, stream_table, unseen
 
 
-def window_counts(log: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> DataFrame:
-    once = log.withWatermark("ts", LATENESS).dropDuplicatesWithinWatermark(["seq"])
-    counts = once.groupBy("client", F.window("ts", f"{seconds} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    return counts.select("client", F.col("w.start").alias("window_start"), "requests",
-                         F.greatest(F.col("requests") - limit, F.lit(0)).cast("long").alias("excess"))
+_SEQ = T.StructType([T.StructField("seq", T.LongType())])
+_COUNTS = T.StructType([T.StructField("client", T.StringType()), T.StructField("window_start", T.TimestampType()),
+                        T.StructField("requests", T.LongType())])
+
+
+def window_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Write one micro-batch's counts per client and window, of requests not counted before."""
+    requests = once(batch, ["seq"]).persist()
+    try:
+        lo, hi = seq_bounds(requests)
+        fresh = unseen(requests, read_batches(batch.sparkSession, root, _SEQ, before=batch_id, sub="counted"), lo, hi)
+        out = batch_path(root, batch_id)
+        fixed_windows(fresh).select(*_COUNTS.names).write.mode("overwrite").parquet(f"{out}/counts")
+        fresh.select("seq").write.mode("overwrite").parquet(f"{out}/counted")
+    finally:
+        requests.unpersist()
 
 
 def start_window_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                         files_per_trigger: int | None = 1) -> StreamingQuery:
     log = stream_table(spark, source, "request_log", files_per_trigger).select("seq", "ts", "client")
-    return (window_counts(log).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .start(f"{out_root}/windows"))
+    return (log.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, i: window_batch(df, i, f"{out_root}/windows"))
+            .trigger(availableNow=True).start())
+
+
+def read_windows(spark: SparkSession, out_root: str, limit: int = LIMIT) -> DataFrame:
+    """Requests per client and window so far; late requests correct the windows they belong to."""
+    counts = read_batches(spark, f"{out_root}/windows", _COUNTS, sub="counts")
+    total = counts.groupBy("client", "window_start").agg(F.sum("requests").alias("requests"))
+    return total.withColumn("excess", F.greatest(F.col("requests") - limit, F.lit(0)).cast("long"))
 
 
 DECISIONS = T.StructType([

@@ -13,6 +13,8 @@ from staffline.llm import (chat, decontamination, exact_dedup, mixing, near_dupl
                            token_counts, token_files, toxicity)
 from staffline.session import new_work_dir
 
+from compare import duck, spark_rows
+
 ODD = [(1, "One two three.", "a"), (2, None, None), (3, "", "a"), (4, "One two three.", "b"), (4, "One two three.", "b"),
        (None, "Ein Wort mehr  <|endoftext|> don't\t\n\n x1y  ", "b"), (6, "word " * 30_000, "c"), (7, "ÉCOLE é 12.5%", None)]
 
@@ -77,6 +79,11 @@ def test_exact_duplicates_and_a_second_batch(spark, frame):
     assert {(r.doc_id, r.keep_id, r.kept) for r in second} == {(9, 4, False), (10, 10, True)}
 
 
+def test_exact_duplicates_equal_reference_sql(spark, small_dir):
+    found = spark_rows(exact_dedup.exact_duplicates(spark, small_dir))
+    assert found == duck(small_dir, exact_dedup.EXACT_DUPLICATES_SQL, ["documents"])
+
+
 def test_token_counts_and_files_equal_the_library(spark, frame):
     texts = [(i, t or "") for i, t, _ in ODD]
     plain = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,16 @@ def unpack(data: bytes, bits: int, count: int, start: int = 0) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
 
 
+@lru_cache(maxsize=1)
+def id_memory(definition: str) -> tuple:
+    """A tokenizer and its memory of piece ids, which a Python worker keeps from one task to the next."""
+    tokenizer, settings = load_tokenizer(definition), json.loads(definition)
+    splits = settings["pre_tokenizer"] or {}
+    byte_level = (splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
+                  and settings["normalizer"] is None)
+    return tokenizer, PieceMemory(tokenizer, id_bytes, plain=PlainPieces(tokenizer) if byte_level else None)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = 2) -> DataFrame:
     """Encode every text, append ``end_id``, and write the packed blocks to ``path``; returns the written table.
 
@@ -63,15 +74,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     largest = max(load_tokenizer(definition).get_vocab_size(with_added_tokens=True) - 1, end_id or 0)
     bits = max(largest.bit_length(), 1)
     end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
-    settings = json.loads(definition)
-    splits = settings["pre_tokenizer"] or {}
-    byte_level = (splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
-                  and settings["normalizer"] is None)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
-        tokenizer = load_tokenizer(shared.value)
-        memory = PieceMemory(tokenizer, id_bytes, plain=PlainPieces(tokenizer) if byte_level else None)
+        tokenizer, memory = id_memory(shared.value)
         part, start = TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
 

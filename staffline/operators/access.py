@@ -219,3 +219,39 @@ def page_views(log: DataFrame, pages: DataFrame) -> DataFrame:
                 .when(guest, "deny")
                 .otherwise("allow"))
     return joined.select("seq", "page", decision.alias("decision"))
+
+
+def account_review(users: DataFrame, logins: DataFrame, valid_log: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per account: whether it is known, its logins, and the requests made with its sessions.
+
+    Requests are counted per session before they meet the logins, so a busy
+    session or account is one row in the joins.
+    """
+    requests = (valid_log.select("seq", "ts", "session_id").distinct().groupBy("session_id")
+                .agg(F.count(F.lit(1)).alias("requests"), F.max("ts").alias("last_request")))
+    refused = (decisions.filter(F.col("decision").isin("guest_blocked", "wrong_role"))
+               .groupBy("session_id").agg(F.count(F.lit(1)).alias("refused")))
+    sessions = (logins.filter(F.col("email").isNotNull())
+                .groupBy("session_id", email_key("email").alias("account"))
+                .agg(F.max("issued_at").alias("issued_at")))
+    seen = (sessions.join(requests, "session_id", "left").join(refused, "session_id", "left").groupBy("account")
+            .agg(F.count(F.lit(1)).alias("logins"), F.max("issued_at").alias("last_login"),
+                 F.sum("requests").alias("requests"), F.max("last_request").alias("last_request"),
+                 F.sum("refused").alias("refused")))
+    known = users.select(F.col("email").alias("account"), "role", F.lit(True).alias("known"))
+    zero = F.lit(0).cast("bigint")
+    return known.join(seen, "account", "full_outer").select(
+        "account", F.coalesce("known", F.lit(False)).alias("known"), "role",
+        F.coalesce("logins", zero).alias("logins"), "last_login",
+        F.coalesce("requests", zero).alias("requests"), "last_request",
+        F.coalesce("refused", zero).alias("refused"))
+
+
+def record_readers(lookups: DataFrame, employee: DataFrame) -> DataFrame:
+    """Allowed lookups of stored employees per ``employee_id`` and account; a null account is a group of its own.
+
+    ``lookups`` has one classified request per ``seq``. They are counted before the stored ids are looked up.
+    """
+    reads = (lookups.filter(F.col("decision") == "allowed").groupBy("employee_id", email_key("email").alias("account"))
+             .agg(F.count(F.lit(1)).alias("reads"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    return reads.join(employee.select("employee_id"), "employee_id", "left_semi")

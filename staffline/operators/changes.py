@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_ymd
+from ..functions.dates import parse_ymd, utc_day
 from ..functions.text import email_key, full_trim, is_ascii_digits, is_blank_or_null
 from ..specs import EMPLOYEE_NAMES
 from .cleaning import truncate_to_width
@@ -153,3 +153,68 @@ def name_corrections(requests: DataFrame, employee: DataFrame, width: int = NAME
             for c in employee.columns]
     return joined.select(*cols)
 
+
+def record_history(outcomes: DataFrame, employee: DataFrame) -> DataFrame:
+    """Every version of each employee record, from the stored row through all successful changes.
+
+    A version holds from request ``from_seq`` (null: stored before the first
+    request) up to ``to_seq`` (null: still current). Deletions end a version and
+    start none. One record's changes are put in order by one task.
+    """
+    stored = employee.select("employee_id", F.lit(None).cast("bigint").alias("seq"), F.lit("stored").alias("outcome"),
+                             "name", F.col("hire_date").alias("hire"))
+    events = stored.unionByName(outcomes.filter(F.col("outcome").isin(list(SUCCESS)))
+                                .select("employee_id", "seq", "outcome", "name", "hire"))
+    order = Window.partitionBy("employee_id").orderBy(F.asc_nulls_first("seq"))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # An update keeps the hire date, which may be null, of the row it changes.
+    started = F.when(F.col("outcome") != "updated", F.struct("hire"))
+    return (events.withColumn("version", F.count_if(F.col("outcome") != "deleted").over(so_far))
+            .withColumn("start", F.last(started, ignorenulls=True).over(so_far))
+            .withColumn("to_seq", F.lead("seq").over(order))
+            .filter(F.col("outcome") != "deleted")
+            .select("employee_id", "version", "name", F.col("start.hire").alias("hire_date"),
+                    F.col("seq").alias("from_seq"), "to_seq"))
+
+
+def monthly_turnover(outcomes: DataFrame, employee: DataFrame, areas: DataFrame) -> DataFrame:
+    """Headcount at the start and end of each month per area label, with the people gained and lost.
+
+    ``areas`` has ``code`` and ``label``. Created rows have no area, so a deletion
+    counts under an area only if it is the first change of a stored row's existence.
+    """
+    moves = outcomes.filter(F.col("outcome").isin("created", "deleted")).select(
+        "employee_id", "seq", "outcome", F.trunc(utc_day("ts"), "month").alias("month"))
+    first = (moves.groupBy("employee_id").agg(F.min(F.struct("seq", "outcome", "month")).alias("m"))
+             .filter(F.col("m.outcome") == "deleted").select("employee_id", "m.month"))
+    removed = (employee.select("employee_id", "area_code").join(first, "employee_id")
+               .groupBy("month", "area_code").agg(F.count(F.lit(1)).alias("n")))
+    stored = employee.groupBy("area_code").agg(F.count(F.lit(1)).alias("stored"))
+
+    # All deletions are first counted without an area; those of stored rows then move to theirs.
+    counts = (
+        stored.selectExpr("cast(null as date) month", "area_code", "stored", "0L joined", "0L left_count")
+        .unionAll(moves.groupBy("month").agg(F.count_if(F.col("outcome") == "created").alias("joined"),
+                                             F.count_if(F.col("outcome") == "deleted").alias("left_count"))
+                  .selectExpr("month", "cast(null as string)", "0L", "joined", "left_count"))
+        .unionAll(removed.selectExpr("month", "area_code", "0L", "0L", "n"))
+        .unionAll(removed.selectExpr("month", "cast(null as string)", "0L", "0L", "-n")))
+    labels = bounded_broadcast(areas.select(F.col("code").alias("area_code"), F.col("label").alias("area")))
+    sums = [F.sum(c).alias(c) for c in ("stored", "joined", "left_count")]
+    per_area = counts.join(labels, "area_code", "left").groupBy("area", "month").agg(*sums)
+
+    # From here on there is one row per area and month.
+    everywhere = Window.partitionBy(F.lit(0))
+    quiet = (per_area.withColumn("first", F.min("month").over(everywhere))
+             .withColumn("last", F.max("month").over(everywhere))
+             .groupBy("area", "first", "last").agg(*sums)
+             .filter("stored + joined + left_count > 0")
+             .selectExpr("area", "explode(sequence(first, last, interval 1 month)) month", "first", "stored")
+             .selectExpr("area", "month", "if(month = first, stored, 0L) stored", "0L joined", "0L left_count"))
+    monthly = (quiet.unionByName(per_area.filter("joined <> 0 or left_count <> 0"))
+               .groupBy("month", "area").agg(*sums))
+    so_far = Window.partitionBy("area").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("stored") + F.col("joined") - F.col("left_count")).over(so_far)
+    return monthly.withColumn("closing", closing).select(
+        "month", "area", (F.col("closing") - F.col("joined") + F.col("left_count")).alias("opening"),
+        "joined", "left_count", "closing")

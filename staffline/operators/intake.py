@@ -306,3 +306,18 @@ def all_violations(judged: DataFrame, as_of: dt.date) -> DataFrame:
     rules.append(("too_long", strict_too_long()))
     hits = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(r)) for r, c in rules]))
     return judged.select("seq", F.explode(hits).alias("rule"))
+
+
+def correction_journeys(judged: DataFrame) -> DataFrame:
+    """Per canonical id: the tries up to the accepted one and the errors corrected on the way.
+
+    A stored id accepts no record; else the earliest valid one is accepted, and what was sent later is left out.
+    """
+    accepted = F.when(~F.coalesce(F.col("stored"), F.lit(False)), F.col("winner_seq"))
+    tries = (judged.filter(F.col("canon").isNotNull()).withColumn("accepted_seq", accepted)
+             .filter(F.col("accepted_seq").isNull() | (F.col("seq") <= F.col("accepted_seq"))))
+    return tries.groupBy(F.col("canon").alias("employee_id")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.max("accepted_seq").alias("accepted_seq"),
+        F.min(F.struct("seq", "submitted_at"))["submitted_at"].alias("first_submitted"),
+        F.max(F.when(F.col("seq") == F.col("accepted_seq"), F.col("submitted_at"))).alias("accepted_submitted"),
+        F.sort_array(F.collect_set(F.when(F.col("outcome") != "accepted", F.col("outcome")))).alias("reasons"))

@@ -10,6 +10,7 @@ from ..functions.text import email_key
 from ..operators import access
 from ..sources.tables import scan_table
 from ..operators.dedupe import once
+from .directory import LOOKUP_PATTERN
 
 AUDIT_RETAINED = 1000
 AUDIT_TAIL = 100
@@ -77,6 +78,22 @@ def blocked_guest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blocked_by_day(audit_events_batch(spark, tables_dir))
 
 
+def account_access_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each known or seen account with its logins, requests and refused requests."""
+    log = scan_table(spark, tables_dir, "request_log").filter(F.col("token_state") == "valid")
+    return access.account_review(scan_table(spark, tables_dir, "app_users"), scan_table(spark, tables_dir, "logins"),
+                                 log, access.classify_requests(log, scan_table(spark, tables_dir, "route_policy")))
+
+
+def employee_record_readers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which accounts opened which employee's record, how often and when."""
+    lookups = scan_table(spark, tables_dir, "request_log").filter(
+        (F.col("method") == "GET") & F.col("resource").rlike(LOOKUP_PATTERN))
+    decisions = access.classify_requests(lookups, scan_table(spark, tables_dir, "route_policy"))
+    return access.record_readers(decisions.withColumn("employee_id", F.regexp_extract("path", LOOKUP_PATTERN, 1)),
+                                 scan_table(spark, tables_dir, "employee"))
+
+
 # Expected-result SQL (DuckDB) for the jobs above, compared with them in the tests.
 RESOLVE_LOGIN_PRINCIPALS_SQL = r"""
 WITH l AS (SELECT DISTINCT session_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key

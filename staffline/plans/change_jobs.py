@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import changes
 from ..session import new_work_dir
-from ..sources.tables import scan_table
+from ..sources.tables import catalog, scan_table
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,21 @@ def name_corrections_truncated(spark: SparkSession, tables_dir: str) -> DataFram
     return fixed.select("employee_id", "name")
 
 
+def employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of every employee record, written as a table."""
+    path = new_work_dir(spark, "employee-history")
+    changes.record_history(_outcomes(spark, tables_dir), scan_table(spark, tables_dir, "employee")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def turnover_by_area_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People gained and lost per month and area, quiet months included."""
+    path = new_work_dir(spark, "turnover-outcomes")
+    _outcomes(spark, tables_dir).select("seq", "employee_id", "ts", "outcome").write.parquet(path)
+    return changes.monthly_turnover(spark.read.parquet(path), scan_table(spark, tables_dir, "employee"),
+                                    catalog(scan_table(spark, tables_dir, "catalog_codes"), "area"))
+
+
 # Expected-result SQL (DuckDB) for the name corrections, compared with the job in the tests.
 NAME_CORRECTIONS_TRUNCATED_SQL = """
 WITH c AS (SELECT employee_id, name, row_number() OVER (PARTITION BY employee_id ORDER BY seq DESC) AS rn

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from ..sources import dump
+from ..sources import dump, sql_files
 from ..sources.tables import scan_table
 from ..specs import (CATALOG_CODES, DEPTO_AREA_COLUMN, DEPTO_KIND_COLUMN, DUMP_CATALOG_TABLES,
                      EMPLOYEE_NAMES)
@@ -161,3 +161,17 @@ def catalog_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = reload_catalogs(_parsed(spark, tables_dir), new_work_dir(spark, "catalog-reload"))
     frames = [spark.read.schema(CATALOG_CODES).parquet(p) for p in paths.values()]
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def load_sql_files(spark: SparkSession, path: str) -> DataFrame:
+    """Load the ``INSERT`` statements of raw ``.sql`` files and report every one, loaded or not.
+
+    Writes the report, and the loaded rows in one folder per table.
+    """
+    out = new_work_dir(spark, "sql-files")
+    statements = sql_files.insert_statements(sql_files.read_sql_files(spark, path))
+    sql_files.parse_statements(statements).write.parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    (report.filter(F.col("status") == "loaded").drop("status")
+     .write.partitionBy("table_name").parquet(f"{out}/loaded"))
+    return report

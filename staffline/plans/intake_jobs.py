@@ -108,3 +108,8 @@ def intake_rejection_daily(spark: SparkSession, tables_dir: str, as_of: dt.date
     judged = _judge(spark, tables_dir, "strict", as_of)
     return (judged.groupBy(utc_day("submitted_at").alias("day"), "outcome")
             .agg(F.count(F.lit(1)).alias("records")))
+
+
+def intake_correction_journey(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """For every submitted employee id: tries until acceptance, and the errors corrected on the way."""
+    return intake.correction_journeys(_judge(spark, tables_dir, "strict", as_of))

@@ -55,6 +55,20 @@ def test_repair_is_exact_and_idempotent(spark):
     assert _one(spark, vals, is_damaged) == [True, False, True, True, False, False]
 
 
+def test_repair_of_text_damaged_more_than_once_is_final(spark):
+    def damaged(text, times):
+        for _ in range(times):
+            text = text.encode().decode("latin-1")
+        return text
+
+    # Deliberately corrupted text: repeated damage, and letters beyond Latin-1.
+    vals = [damaged("¿", 2), damaged("š", 1), damaged("ÿ", 1), "ÃÂ¡", "Ã\x83\x83\x82¿", "Ã Â",
+            damaged("¿", 3), damaged("ó", 3), damaged("š", 2)]
+    fixed = _one(spark, vals, repair_text)
+    assert fixed[:6] == ["¿", "š", "ÿ", "á", "¿", "Ã Â"]
+    assert _one(spark, fixed, is_damaged) == [False] * len(vals)
+
+
 def test_utc_day_ignores_session_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 3, 1, 23, 30),)], "t timestamp")
     old = spark.conf.get("spark.sql.session.timeZone")

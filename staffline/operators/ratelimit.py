@@ -13,17 +13,17 @@ Two readings of "120 requests per minute":
   too long for one task (a client that never pauses) are resolved by pointer
   doubling over each request's successor window start instead.
 
-Finding the cuts needs no per-client sort: requests are bucketed by minute,
-a bucket's first request starts a run exactly when the previous minute's
-last request is a full window earlier (or absent), and a small window over
-the per-(client, minute) summaries carries each run start forward.
+Finding the cuts needs no per-client sort: requests are put into buckets as long
+as a window, a bucket's first request starts a run exactly when the previous
+bucket's last request is a full window earlier (or absent), and a small window over
+the per-(client, bucket) summaries carries each run start forward.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,10 +50,14 @@ def fixed_windows(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int
                          F.greatest(F.col("requests") - limit, F.lit(0)).cast("long").alias("excess"))
 
 
+def _bucket(ts: str | Column, seconds: int) -> Column:
+    """Number of the window-long stretch of time that ``ts`` lies in."""
+    return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("long")
+
+
 def _runs(req: DataFrame, seconds: int) -> DataFrame:
     """Tag each request with the run (client, start ts, start seq) it belongs to."""
-    micros = F.unix_micros("ts")
-    tagged = req.withColumn("__m", F.floor(micros / F.lit(60_000_000)).cast("long"))
+    tagged = req.withColumn("__m", _bucket("ts", seconds))
     buckets = tagged.groupBy("client", "__m").agg(
         F.min(F.struct(F.col("ts"), F.col("seq"))).alias("__first"),
         F.max("ts").alias("__last"))
@@ -166,24 +170,20 @@ def _sorted_runs(runs: DataFrame, key: list[str], seconds: int, limit: int) -> D
     return ordered.mapInPandas(_decide_runs(seconds, limit), DECISION_SCHEMA)
 
 
-def _bucket(ts) -> "F.Column":
-    return F.floor(F.unix_micros(ts) / F.lit(60_000_000)).cast("long")
-
-
 def _successors(nodes: DataFrame, seconds: int) -> DataFrame:
     """``(seq, nxt)``: the first request of the same run at or after ``ts + seconds``.
 
     That request opens the next window if this one opens a window. It lies
-    in the minute bucket of ``ts + seconds`` or in the next non-empty bucket;
-    both lookups are running windows over one (run, minute) or over the run's
-    minute summaries, never over a whole run's requests.
+    in the bucket of ``ts + seconds`` or in the next non-empty bucket;
+    both lookups are running windows over one (run, bucket) or over the run's
+    bucket summaries, never over a whole run's requests.
     """
     run = ["client", "run_ts", "run_seq"]
     gap = F.expr(f"INTERVAL {int(seconds)} SECONDS")
     node = F.struct(F.col("ts"), F.col("seq"))
-    rows = nodes.select(*run, _bucket("ts").alias("b"), F.col("ts").alias("t"), F.lit(0).alias("kind"),
+    rows = nodes.select(*run, _bucket("ts", seconds).alias("b"), F.col("ts").alias("t"), F.lit(0).alias("kind"),
                         F.col("seq"), node.alias("node"), F.lit(None).cast("long").alias("src"))
-    targets = nodes.select(*run, _bucket(F.col("ts") + gap).alias("b"), (F.col("ts") + gap).alias("t"),
+    targets = nodes.select(*run, _bucket(F.col("ts") + gap, seconds).alias("b"), (F.col("ts") + gap).alias("t"),
                            F.lit(1).alias("kind"), F.lit(None).cast("long").alias("seq"),
                            F.lit(None).cast(rows.schema["node"].dataType).alias("node"),
                            F.col("seq").alias("src"))
@@ -193,7 +193,7 @@ def _successors(nodes: DataFrame, seconds: int) -> DataFrame:
                  .withColumn("found", F.last("node", ignorenulls=True).over(seen))
                  .filter(F.col("kind") == 1)
                  .select(*run, "b", "src", "found"))
-    firsts = nodes.groupBy(*run, _bucket("ts").alias("b")).agg(F.min(node).alias("first"))
+    firsts = nodes.groupBy(*run, _bucket("ts", seconds).alias("b")).agg(F.min(node).alias("first"))
     wanted = in_bucket.filter(F.col("found").isNull()).select(*run, "b").distinct()
     levels = (firsts.select(*run, "b", F.lit(0).alias("kind"), "first")
               .unionByName(wanted.select(*run, "b", F.lit(1).alias("kind"),
@@ -240,13 +240,13 @@ def chained_windows(nodes: DataFrame, seconds: int = WINDOW_SECONDS, limit: int
 
     ``nodes`` has ``seq, ts, client, run_ts, run_seq``. Window starts come from
     :func:`_window_starts`; each request then takes the latest start at or
-    before it (a running value inside its minute, carried across the run's
-    minute summaries) and is numbered inside its window, which spans at most
+    before it (a running value inside its bucket, carried across the run's
+    bucket summaries) and is numbered inside its window, which spans at most
     ``seconds`` of one client's requests.
     """
     run = ["client", "run_ts", "run_seq"]
     starts = _window_starts(nodes, _successors(nodes, seconds)).withColumn("__start", F.lit(True))
-    flagged = nodes.join(starts, "seq", "left").withColumn("b", _bucket("ts"))
+    flagged = nodes.join(starts, "seq", "left").withColumn("b", _bucket("ts", seconds))
     point = F.when(F.col("__start").isNotNull(), F.struct(F.col("ts"), F.col("seq")))
     inside = (Window.partitionBy(*run, "b").orderBy("ts", "seq")
               .rowsBetween(Window.unboundedPreceding, 0))

@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from ..specs import SCHEMAS
 
-# The per-client limiter keeps a client's state this long, by event time.
-LATENESS = "3 days"
-
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files of table ``name`` read as a stream, under its declared schema."""

@@ -3,9 +3,10 @@
 - Fixed one-minute windows: every micro-batch writes the counts of the requests it
   sees first, and readers add them up, so a request counts once however late it comes.
 - Opening windows: per-client state ``(window start, hits, last request)``
-  kept across micro-batches with ``applyInPandasWithState``; a client's state
-  expires once the watermark passes the end of its window. Rows older than the
-  last one processed for their client are marked 'late' and do not count.
+  kept across micro-batches with ``applyInPandasWithState``. Requests older than the
+  last one processed for their client are marked 'late', however old, and do not
+  count. The state is four numbers per client and never expires, as a repeated
+  request must not open a window again.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.dedupe import once
 from ..operators.ratelimit import LIMIT, WINDOW_SECONDS, fixed_windows
-from .common import LATENESS, batch_path, read_batches, seq_bounds, stream_table, unseen
+from .common import batch_path, read_batches, seq_bounds, stream_table, unseen
 
 
 _SEQ = T.StructType([T.StructField("seq", T.LongType())])
@@ -73,49 +74,47 @@ def _limiter(seconds: int, limit: int):
     span = seconds * 1_000_000
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(["ts", "seq"], kind="mergesort")
-        ws, hits, last_ts, last_seq = state.get if state.exists else (None, 0, None, None)
-        out_ws, out_hit, out_dec = [], [], []
-        ts_us = (pdf["ts"].astype("datetime64[us]").astype("int64")).tolist()
-        for t, s in zip(ts_us, pdf["seq"].tolist()):
-            if last_ts is not None and (t, s) < (last_ts, last_seq):
-                out_ws.append(None)
-                out_hit.append(None)
-                out_dec.append("late")
-                continue
-            if ws is None or t >= ws + span:
-                ws, hits = t, 0
-            hits += 1
-            last_ts, last_seq = t, s
-            out_ws.append(ws)
-            out_hit.append(hits)
-            out_dec.append("over" if hits > limit else "within")
-        state.update((ws, hits, last_ts, last_seq))
-        expiry_ms = (ws + span) // 1000
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(expiry_ms, watermark + 1))
+        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values(["ts", "seq"])
+        ts = pdf["ts"].to_numpy("datetime64[us]").astype("int64")
+        seq = pdf["seq"].to_numpy("int64")
+        opened, hits = None, 0
+        late = np.zeros(len(pdf), bool)
+        if state.exists:
+            opened, hits, last_ts, last_seq = state.get
+            late = (ts < last_ts) | (ts == last_ts) & (seq <= last_seq)
+        starts = np.full(len(pdf), np.datetime64("NaT"), "datetime64[us]")
+        position = np.zeros(len(pdf), np.int64)
+        i = int(late.sum())  # in time order, late requests come first
+        while i < len(pdf):
+            if opened is None or ts[i] >= opened + span:
+                opened, hits = int(ts[i]), 0
+            end = int(np.searchsorted(ts, opened + span))
+            starts[i:end] = np.datetime64(opened, "us")
+            position[i:end] = np.arange(hits + 1, hits + 1 + end - i)
+            hits, i = hits + end - i, end
+        if not late.all():
+            state.update((opened, hits, int(ts[-1]), int(seq[-1])))
         yield pd.DataFrame({
-            "seq": pdf["seq"].astype("int64").to_numpy(), "ts": pdf["ts"].to_numpy(),
-            "client": pdf["client"].to_numpy(),
-            "window_start": np.array([np.datetime64(w, "us") if w is not None else np.datetime64("NaT")
-                                      for w in out_ws], dtype="datetime64[us]"),
-            "hit": pd.array(out_hit, dtype="Int32"), "decision": out_dec,
+            "seq": seq, "ts": pdf["ts"].to_numpy(), "client": pdf["client"].to_numpy(), "window_start": starts,
+            "hit": pd.Series(position, dtype="Int32").mask(late).array,
+            "decision": np.where(late, "late", np.where(position > limit, "over", "within")),
         })
 
     return step
 
 
 def decision_stream(log: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> DataFrame:
-    once = (log.select("seq", "ts", "client").withWatermark("ts", LATENESS)
-            .dropDuplicatesWithinWatermark(["seq"]))
-    return once.groupBy("client").applyInPandasWithState(
-        _limiter(seconds, limit), DECISIONS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    """Decisions as requests arrive; one delivered again in a later batch comes again as 'late'."""
+    return log.select("seq", "ts", "client").groupBy("client").applyInPandasWithState(
+        _limiter(seconds, limit), DECISIONS, STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def read_decisions(spark: SparkSession, out_root: str) -> DataFrame:
+    """One decision per request so far: the one made when it first came."""
+    others = [c for c in DECISIONS.names if c != "seq"]
+    first = F.max(F.struct(F.col("window_start").isNotNull().alias("counted"), *others))
+    return (spark.read.schema(DECISIONS).parquet(f"{out_root}/decisions")
+            .groupBy("seq").agg(first.alias("d")).select("seq", *[f"d.{c}" for c in others]))
 
 
 def start_decision_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,

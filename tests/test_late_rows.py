@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from staffline.operators import ratelimit
 from staffline.session import new_work_dir
 from staffline.specs import SCHEMAS
 from staffline.streaming import audit, traffic
@@ -22,6 +23,24 @@ def test_late_requests_are_recorded_and_counted(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         audit.start_audit_stream(spark, landing, policy, out, f"{out}/checkpoint-a").awaitTermination()
         traffic.start_window_stream(spark, landing, out, f"{out}/checkpoint-w").awaitTermination()
+        traffic.start_decision_stream(spark, landing, out, f"{out}/checkpoint-d").awaitTermination()
     assert sorted(r.seq for r in audit.read_audit(spark, out).collect()) == [1, 2, 3]
     windows = traffic.read_windows(spark, out).collect()
     assert sorted((r.window_start.day, r.requests) for r in windows) == [(2, 1), (20, 1), (21, 1)]
+    decided = traffic.read_decisions(spark, out).collect()
+    assert sorted((r.seq, r.hit, r.decision) for r in decided) == [(1, 1, "within"), (2, 1, "within"), (3, None, "late")]
+
+
+def test_limiter_continues_windows_across_batches(spark):
+    """In-order requests cut into files get the decisions of the whole log."""
+    schema = SCHEMAS["request_log"]
+    landing, out = new_work_dir(spark, "landing"), new_work_dir(spark, "in-order")
+    start = dt.datetime(2025, 6, 1, 8)
+    rows = [tuple({"seq": i, "ts": start + dt.timedelta(seconds=i * 0.4), "client": f"10.0.0.{i % 7 // 6}"}.get(f.name)
+                  for f in schema.fields) for i in range(900)]
+    for a, b in ((0, 250), (250, 251), (251, 700), (700, 900)):
+        spark.createDataFrame(rows[a:b], schema).coalesce(1).write.mode("append").parquet(landing)
+        traffic.start_decision_stream(spark, landing, out, f"{out}/checkpoint").awaitTermination()
+    whole = ratelimit.decisions(spark.createDataFrame(rows, schema)).select(*traffic.DECISIONS.names).collect()
+    assert "over" in {r.decision for r in whole}
+    assert sorted(traffic.read_decisions(spark, out).select(*traffic.DECISIONS.names).collect()) == sorted(whole)

@@ -5,6 +5,7 @@ import os
 import re
 
 import pandas as pd
+import pytest
 
 from staffline.operators import ratelimit, tickets
 from staffline.plans import access_jobs, quality, traffic
@@ -223,7 +224,8 @@ def test_distributed_path_equals_sequential_path(spark, any_dir):
     assert a.subtract(b).count() == 0 and b.subtract(a).count() == 0
 
 
-def test_dense_client_without_pauses(spark):
+@pytest.mark.parametrize("seconds", [60, 150])
+def test_dense_client_without_pauses(spark, seconds):
     # Made-up traffic: one client every 0.37 s for 40 minutes, another at random gaps.
     import random
     rnd = random.Random(5)
@@ -239,12 +241,12 @@ def test_dense_client_without_pauses(spark):
         mine = sorted((ts, seq) for seq, ts, c in rows if c == client)
         start, hits = None, 0
         for ts, seq in mine:
-            if start is None or ts >= start + dt.timedelta(seconds=60):
+            if start is None or ts >= start + dt.timedelta(seconds=seconds):
                 start, hits = ts, 0
             hits += 1
             want[seq] = (start, hits, "over" if hits > 120 else "within")
     for long_run in (0, 10 ** 9):
         got = {r.seq: (r.window_start, r.hit, r.decision)
-               for r in ratelimit.decisions(df, long_run=long_run).collect()}
+               for r in ratelimit.decisions(df, seconds, long_run=long_run).collect()}
         assert got == want
     assert sum(1 for v in want.values() if v[2] == "over") > 0

@@ -56,8 +56,10 @@ def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int =
              .when((action == "delete") & numeric, F.lit(False)))
     req = req.withColumn("hire", hire)
     if initial is None:
-        # Repeated ids would only be merged by the state aggregate, so no distinct is needed.
-        initial = employee.select("employee_id", F.lit(True).alias("value"))
+        # Only ids that some request mentions matter, so the stored table is not shuffled for a few changes.
+        mentioned = bounded_broadcast(requests.select("employee_id").distinct())
+        initial = (employee.select("employee_id").join(mentioned, "employee_id", "left_semi")
+                   .withColumn("value", F.lit(True)))
     with_state = last_before(req, "employee_id", "seq", event, "__prev", initial=initial,
                              block_size=block_size)
     exists = F.coalesce(F.col("__prev"), F.lit(False))
@@ -78,32 +80,27 @@ def change_outcomes(requests: DataFrame, employee: DataFrame, block_size: int =
 
 
 def snapshot_after(outcomes: DataFrame, employee: DataFrame) -> DataFrame:
-    """The employee table after every successful change."""
-    ok = outcomes.filter(F.col("outcome").isin("created", "updated", "deleted"))
+    """The employee table after every successful change.
+
+    Stored rows meet only the changed keys, a side that Spark may broadcast once it
+    knows its size; created rows are added beside them.
+    """
+    ok = outcomes.filter(F.col("outcome").isin(list(SUCCESS)) & F.col("employee_id").isNotNull())
     base = F.when(F.col("outcome").isin("created", "deleted"),
                   F.struct(F.col("seq").alias("s"), F.col("outcome").alias("o"),
                            F.col("name").alias("n"), F.col("hire").alias("h")))
     upd = F.when(F.col("outcome") == "updated", F.struct(F.col("seq").alias("s"), F.col("name").alias("n")))
-    per_key = (ok.groupBy("employee_id")
-               .agg(F.max(base).alias("base"), F.max(upd).alias("upd"))
-               .withColumnRenamed("employee_id", "__key"))
-    joined = employee.join(per_key, employee["employee_id"] == per_key["__key"], "full_outer")
-    created = F.col("base.o") == "created"
-    rename = F.col("upd").isNotNull() & (F.col("base").isNull() | (F.col("upd.s") > F.col("base.s")))
-    keep = (F.col("base").isNull() & F.col("employee_id").isNotNull()) | created
-    cols = []
-    for c in EMPLOYEE_NAMES:
-        if c == "employee_id":
-            v = F.coalesce(F.col("employee_id"), F.col("__key"))
-        elif c == "name":
-            v = (F.when(rename, F.col("upd.n")).when(created, F.col("base.n"))
-                 .otherwise(F.col("name")))
-        elif c == "hire_date":
-            v = F.when(created, F.col("base.h")).otherwise(F.col("hire_date"))
-        else:
-            v = F.when(created, F.lit(None)).otherwise(F.col(c))
-        cols.append(v.cast(employee.schema[c].dataType).alias(c))
-    return joined.filter(keep).select(*cols)
+    changed = (ok.groupBy(F.col("employee_id").alias("__key"))
+               .agg(F.max(base).alias("base"), F.max(upd).alias("upd")))
+    renamed = F.when(F.col("upd").isNotNull(), F.col("upd.n")).otherwise(F.col("name"))
+    kept = (employee.join(changed, employee["employee_id"] == changed["__key"], "left")
+            .filter(F.col("base").isNull() & F.col("employee_id").isNotNull())
+            .select(*[renamed.alias(c) if c == "name" else F.col(c) for c in EMPLOYEE_NAMES]))
+    values = {"employee_id": F.col("__key"), "hire_date": F.col("base.h"),
+              "name": F.when(F.col("upd.s") > F.col("base.s"), F.col("upd.n")).otherwise(F.col("base.n"))}
+    created = changed.filter(F.col("base.o") == "created").select(
+        *[values.get(c, F.lit(None)).cast(employee.schema[c].dataType).alias(c) for c in EMPLOYEE_NAMES])
+    return kept.unionByName(created)
 
 
 def notifications(outcomes: DataFrame) -> DataFrame:

@@ -48,11 +48,12 @@ def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "overwrite", batc
 def range_predicates(spark_df: DataFrame, key: str, parts: int) -> list[str]:
     """WHERE clauses splitting a text key into ``parts`` disjoint ranges that cover every value.
 
-    Boundaries are approximate quantiles of the key taken from a sample, so
-    the ranges hold similar row counts; nulls get their own predicate.
+    Boundaries are approximate quantiles of the key taken from a random sample of
+    at most 100,000 keys from the whole table, so the ranges hold similar row
+    counts; nulls get their own predicate.
     """
     sample = spark_df.select(key).filter(F.col(key).isNotNull()).sample(False, 0.01, seed=7)
-    keys = sorted(r[0] for r in sample.limit(100_000).collect())
+    keys = sorted(r[0] for r in sample.orderBy(F.rand(7)).limit(100_000).collect())
     bounds = sorted({keys[len(keys) * i // parts] for i in range(1, parts)}) if keys else []
     def quote(v: str) -> str:
         return "'" + v.replace("'", "''") + "'"

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from staffline.operators import intake
 from staffline.specs import CATALOG_CODES, EMPLOYEE, INTAKE_RECORDS
@@ -46,7 +47,10 @@ WANT = {1: "bad_birth_date", 2: "accepted", 3: "duplicate_id", 4: "duplicate_id"
         11: "too_long", 12: "too_long", 13: "missing_insurer", 14: "unknown_job"}
 
 
-def test_strict_outcomes_on_edge_records(spark):
+@pytest.mark.parametrize("inline", [True, False])
+def test_strict_outcomes_on_edge_records(spark, monkeypatch, inline):
+    if not inline:  # as with more catalog codes than fit into the plan
+        monkeypatch.setattr(intake, "_catalog_sets", lambda codes: None)
     rec = spark.createDataFrame(RECORDS, INTAKE_RECORDS)
     emp = spark.createDataFrame([tuple("12345678" if c == "employee_id" else None for c in EMPLOYEE.fieldNames())],
                                 EMPLOYEE)

@@ -1,76 +1,174 @@
-"""Removing passages that repeat across documents, sentence by sentence.
+"""Removing passages that repeat across documents, to the word.
 
-Every run of consecutive sentences with at least 25 words is hashed: the shortest
-one from each sentence on and the shortest one up to each sentence. A run that stands
-earlier in the corpus, in another document or the same one, marks its sentences, and
-marked sentences are removed. Sentences count as equal when their words are, whatever
-the case of ASCII letters and the white space.
+Wherever 25 words in a row stand earlier in the corpus, in another document or further
+up in the same one, they are removed, no matter where sentences begin and end. Words are
+what stands between white space, and equal whatever the case of ASCII letters.
+
+Hashing every run of 25 words of the corpus would move far more data than the texts
+hold. So each run is first represented by the 13 words in it that hash lowest. Neighbouring
+runs mostly share these words, and equal runs always do; only runs whose representative
+occurs again are then compared.
 """
 
 from __future__ import annotations
 
 import re
-from hashlib import blake2b
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from .common import read_table, saved, slices, text_bytes
 
 RUN_WORDS = 25
 RUNS_AT_ONCE = 4_000_000
 
+# The filter of repeated representatives: bits for each, at most 128 MB in all, built in pieces of 32 KB.
+FILTER_BITS_EACH = 16
+MAX_FILTER_BITS = 1 << 30
+PIECE_BITS = 1 << 18
+
 # A sentence ends with its punctuation and the white space behind it, or with its line.
 SENTENCE = re.compile(rb"[^.!?\n]*(?:[.!?]+(?=\s|$)\s*|[.!?]+|\n\s*|$)")
+WORD = re.compile(rb"\S+")
+
+_BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+_SHIFT = np.uint64(32)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        x = (x ^ (x >> _SHIFT)) * _MIX
+    return x ^ (x >> _SHIFT)
+
 
+_BYTES = _mixed(np.arange(1, 257, dtype=np.uint64))
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
-def sentences(text: bytes) -> list[bytes]:
-    """The text cut into sentences; joined again they give the text."""
-    return [s for s in SENTENCE.findall(text) if s]
 
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of the hash's base and of its inverse."""
+    up, down = (np.full(1 << bits, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
-def runs(parts: list[bytes], least: int = RUN_WORDS) -> list[tuple[int, int, int]]:
-    """(hash, first, last + 1) of the shortest runs of at least ``least`` words from and up to each sentence."""
-    words = [b" ".join(p.lower().split()) for p in parts]
-    total = np.cumsum([0] + [w.count(b" ") + 1 if w else 0 for w in words])
-    n = len(parts)
-    ends = np.searchsorted(total, total[:-1] + least)
-    begins = np.searchsorted(total, total[1:] - least, side="right") - 1
-    found = {(i, int(e)) for i, e in enumerate(ends) if e <= n} | {(int(b), j + 1) for j, b in enumerate(begins) if b >= 0}
-    return [(int.from_bytes(blake2b(b" ".join(filter(None, words[a:b])), digest_size=8).digest(), "little", signed=True), a, b)
-            for a, b in found]
+
+def _hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Hashes of the stretches of ``values`` from each ``first`` up to its ``last`` (exclusive)."""
+    up, down = powers
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=total[1:])
+    return _mixed((total[last] - total[first]) * down[first])
+
+
+def runs(text: bytes, least: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and representative of the ``least`` words from each word on that has so many."""
+    codes = np.frombuffer(text.lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(np.r_[True, _IS_SPACE[codes], True]))
+    first, last = edges[::2], edges[1::2]
+    n = len(first) - least + 1
+    if n < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    powers = _powers(max(len(codes).bit_length(), 16))
+    words = _hashes(_BYTES[codes], first, last, powers)
+    phrase = least // 2 + 1
+    at = np.arange(len(words) - phrase + 1)
+    lowest, width, span = _hashes(words, at, at + phrase, powers), 1, least - phrase + 1
+    while width < span:
+        step = min(width, span - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    return _hashes(words, at[:n], at[:n] + least, powers), lowest
+
+
+def repeated_phrases(docs: DataFrame, least: int) -> np.ndarray:
+    """A bitmap of the representatives that occur more than once; others may pass it, too."""
+    span = least - least // 2
+
+    def count(held):
+        phrases, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n, pa.int64())], names=["phrase", "n"])
+
+    def find(batches):
+        held, size = [], 0
+        for batch in slices(batches):
+            for text in batch.column("text").to_pylist():
+                lowest = runs(text, least)[1]
+                if not len(lowest):
+                    continue
+                starts = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
+                # One place represents at most ``span`` runs; more in a row have the phrase at several places.
+                held.append(np.repeat(lowest[starts], 1 + (np.diff(np.r_[starts, len(lowest)]) > span)))
+                size += len(held[-1])
+            if size > RUNS_AT_ONCE:
+                yield count(held)
+                held, size = [], 0
+        if held:
+            yield count(held)
+
+    def piece(table: pa.Table) -> pa.Table:
+        bits = np.zeros(PIECE_BITS, np.uint8)
+        bits[table.column("slot").to_numpy() % PIECE_BITS] = 1
+        return pa.table({"piece": table.column("piece")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    repeated = saved(docs.select(text_bytes().alias("text")).mapInArrow(find, "phrase bigint, n bigint")
+                     .groupBy("phrase").agg(F.sum("n").alias("n")).filter("n > 1").select("phrase"), "repeated-phrases")
+    size = min(max(1 << (repeated.count() * FILTER_BITS_EACH).bit_length(), PIECE_BITS), MAX_FILTER_BITS)
+    slots = repeated.select(F.col("phrase").bitwiseAND(F.lit(size - 1).cast("bigint")).alias("slot"))
+    pieces = slots.withColumn("piece", F.floor(F.col("slot") / PIECE_BITS)).groupBy("piece").applyInArrow(
+        piece, "piece bigint, bits binary")
+    bitmap = np.zeros((size // PIECE_BITS, PIECE_BITS // 8), np.uint8)
+    for row in pieces.toLocalIterator():
+        bitmap[row.piece] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.reshape(-1)
 
 
 def repeated_runs(docs: DataFrame, least: int) -> DataFrame:
-    """Runs that are not the first of their kind: ``key``, ``first``, ``last`` (exclusive).
+    """Stretches of words that stand earlier: ``key``, ``first``, ``last`` (exclusive).
 
     Documents are ordered by id and key. Each task settles the repeats it sees itself and
     passes on one occurrence of a run per four million, so no run gathers many rows.
+    A run does not repeat one that it overlaps.
     """
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_phrases(docs, least))
+
     def settle(held):
-        run, doc, key, first, last = (np.concatenate(c) for c in zip(*held))
+        run, doc, key, first = (np.concatenate(c) for c in zip(*held))
         order = np.lexsort((first, key, doc, run))
-        run, doc, key, first, last = (c[order] for c in (run, doc, key, first, last))
+        run, doc, key, first = (c[order] for c in (run, doc, key, first))
         new = np.r_[True, run[1:] != run[:-1]]
         leader = np.maximum.accumulate(np.where(new, np.arange(len(run)), 0))
-        # Rows that repeat id and text are one document and lead together.
-        again = ~((doc == doc[leader]) & (key == key[leader]) & (first == first[leader]))
-        rows = new | again
-        return pa.RecordBatch.from_arrays([pa.array(c[rows]) for c in (run, doc, key, first, last, again)],
-                                          names=["run", "doc", "key", "first", "last", "again"])
+        again = (doc != doc[leader]) | (key != key[leader]) | (first >= first[leader] + least)
+        # Rows that repeat id and text are one document.
+        same = np.r_[False, ~new[1:] & (doc[1:] == doc[:-1]) & (key[1:] == key[:-1]) & (first[1:] == first[:-1])]
+        open_ = ~again & ~same
+        # Repeats in a row become one stretch.
+        k, f = key[again], first[again]
+        order = np.lexsort((f, k))
+        k, f = k[order], f[order]
+        starts = np.flatnonzero(np.r_[True, (k[1:] != k[:-1]) | (f[1:] > f[:-1] + 1)][:len(k)])
+        ends = np.r_[starts[1:], len(k)][:len(starts)] - 1
+        n, m = int(open_.sum()), len(starts)
+        columns = (pa.array(np.r_[run[open_], np.zeros(m, np.int64)], mask=np.arange(n + m) >= n), np.r_[doc[open_], np.zeros(m, np.int64)],
+                   np.r_[key[open_], k[starts]], np.r_[first[open_], f[starts]], np.r_[first[open_], f[ends]] + np.int32(least))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "doc", "key", "first", "last"])
 
     def find(batches):
-        held, size = [], 0
+        held, size, bitmap = [], 0, repeated.value
         for batch in slices(batches):
             docs_, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "key"))
             for doc, key, text in zip(docs_, keys, batch.column("text").to_pylist()):
-                found = np.array(runs(sentences(text), least), np.int64).reshape(-1, 3)
-                if len(found):
-                    held.append((found[:, 0], np.full(len(found), doc), np.full(len(found), key),
-                                 found[:, 1].astype(np.int32), found[:, 2].astype(np.int32)))
-                    size += len(found)
+                found, lowest = runs(text, least)
+                slot = (lowest & np.uint64(len(bitmap) * 8 - 1)).astype(np.int64)
+                first = np.flatnonzero(bitmap[slot >> 3] & (128 >> (slot & 7)))
+                if len(first):
+                    held.append((found[first].view(np.int64), np.full(len(first), doc), np.full(len(first), key),
+                                 first.astype(np.int32)))
+                    size += len(first)
             if size > RUNS_AT_ONCE:
                 yield settle(held)
                 held, size = [], 0
@@ -79,46 +177,61 @@ def repeated_runs(docs: DataFrame, least: int) -> DataFrame:
 
     found = saved(docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("doc"), "key",
                               text_bytes().alias("text"))
-                  .mapInArrow(find, "run bigint, doc bigint, key bigint, first int, last int, again boolean"), "sentence-runs")
-    place = F.struct("doc", "key", "first")
-    occurrences = found.filter("NOT again").groupBy("run").agg(
-        F.min(place).alias("leader"), F.collect_list(F.struct("doc", "key", "first", "last")).alias("all")).filter(F.size("all") > 1)
-    later = occurrences.select("leader", F.explode("all").alias("o")).filter(
-        F.struct("o.doc", "o.key", "o.first") != F.col("leader")).select("o.key", "o.first", "o.last")
-    return found.filter("again").select("key", "first", "last").unionByName(later)
+                  .mapInArrow(find, "run bigint, doc bigint, key bigint, first int, last int"), "word-runs")
+    leader = F.min(F.struct("doc", "key", "first")).over(W.partitionBy("run"))
+    later = found.filter("run IS NOT NULL").select("run", "doc", "key", "first").withColumn("leader", leader).filter(
+        (F.col("doc") != F.col("leader.doc")) | (F.col("key") != F.col("leader.key"))
+        | (F.col("first") >= F.col("leader.first") + least))
+    return found.filter("run IS NULL").select("key", "first", "last").unionByName(
+        later.select("key", "first", (F.col("first") + least).alias("last")))
 
 
 def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS) -> DataFrame:
-    """Each document without the sentences that repeat earlier ones: ``doc_id``, ``text``, ``n_sentences``, ``n_removed``, ``removed``.
+    """Each document without the words that repeat earlier ones: ``doc_id``, ``text``, ``n_sentences``, ``n_removed``, ``removed``.
 
-    ``removed`` lists the byte ranges (first included, last not) cut from the UTF-8 text.
+    ``removed`` lists the byte ranges (first included, last not) cut from the UTF-8 text;
+    ``n_removed`` counts the sentences that lost words, in whole or in part.
     The document with the smallest id keeps a passage; a text made up of repeated
     passages becomes empty. Texts of fewer than ``least`` words are never changed. Null
     texts come out empty, null ids rank last, and rows that repeat id and text come out alike.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    marked = repeated_runs(keyed, least).groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("marked"))
+    marked = repeated_runs(keyed, least).groupBy("key").agg(
+        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+
+    def stretches(text: bytes, firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
+        """Byte ranges of the marked words, each with the white space behind it."""
+        starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
+        starts[0] = 0
+        depth = np.zeros(len(starts) + 1, np.int64)
+        np.add.at(depth, firsts, 1)
+        np.add.at(depth, lasts, -1)
+        edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(depth) > 0]))
+        return [(starts[a], starts[b]) for a, b in edges.reshape(-1, 2)]
 
     def cut(batches):
         for batch in slices(batches):
             texts, counts, gone, ranges = [], [], [], []
-            for text, marks in zip(batch.column("text").to_pylist(), batch.column("marked").to_pylist()):
-                parts = sentences(text)
-                drop = np.zeros(len(parts), bool)
-                for mark in marks or ():
-                    drop[mark["first"]:mark["last"]] = True
-                ends = np.cumsum([len(p) for p in parts])
-                edges = np.flatnonzero(np.diff(np.r_[False, drop, False])).reshape(-1, 2)
-                texts.append(b"".join(p for p, d in zip(parts, drop) if not d))
-                counts.append(len(parts))
-                gone.append(int(drop.sum()))
-                ranges.append([{"first": int(ends[a - 1]) if a else 0, "last": int(ends[b - 1])} for a, b in edges])
+            for text, firsts, lasts in zip(*(batch.column(c) for c in ("text", "firsts", "lasts"))):
+                text = text.as_py()
+                ends = np.cumsum([len(s) for s in SENTENCE.findall(text) if s], dtype=np.int64)
+                removed = stretches(text, firsts.values.to_numpy(), lasts.values.to_numpy()) if firsts.is_valid else []
+                touched = np.zeros(len(ends), bool)
+                kept, at = [], 0
+                for a, b in removed:
+                    touched[np.searchsorted(ends, a, side="right"):np.searchsorted(ends, b) + 1] = True
+                    kept.append(text[at:a])
+                    at = b
+                texts.append(b"".join([*kept, text[at:]]))
+                counts.append(len(ends))
+                gone.append(int(touched.sum()))
+                ranges.append([{"first": a, "last": b} for a, b in removed])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
                  pa.array(gone, pa.int64()), pa.array(ranges, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))],
                 names=["doc_id", "text", "n_sentences", "n_removed", "removed"])
 
-    return (keyed.join(marked, "key", "left").select("doc_id", text_bytes().alias("text"), "marked")
+    return (keyed.join(marked, "key", "left").select("doc_id", text_bytes().alias("text"), "firsts", "lasts")
             .mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_sentences bigint, "
                              "n_removed bigint, removed array<struct<first:bigint,last:bigint>>"))
 

@@ -153,6 +153,33 @@ def test_repeated_passages_stay_once(frame):
     assert "shared" not in out[2].text and out[2].text.startswith("Another start!") and out[2].text.endswith("Another end.")
 
 
+def without_repeats(rows, least=25):
+    """Texts as word lists without the words of runs that stand earlier, by comparing all runs in order."""
+    earlier, out = {}, {}
+    for i, text, _ in sorted(rows):
+        w, gone = words(text), set()
+        for k in range(len(w) - least + 1):
+            doc, place = earlier.setdefault(tuple(w[k:k + least]), (i, k))
+            if doc != i or k >= place + least:
+                gone.update(range(k, k + least))
+        out[i] = [x for k, x in enumerate(w) if k not in gone]
+    return out
+
+
+def test_repeated_passages_in_mid_sentence_equal_brute_force(frame, monkeypatch):
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"W{rng.randrange(900)}" + rng.choice(["", "", "", "", ".", ",\n"]) for _ in range(n))
+    passages = [text(n) for n in (24, 25, 26, 54, 90)] + ["no stop " * 30]
+    docs = [(i, " ".join([text(rng.randrange(40)), rng.choice(passages), text(rng.randrange(9)), rng.choice(passages).upper(),
+                          text(rng.randrange(3))]), "a") for i in range(60)]
+    docs += [(60, docs[3][1], "a"), (61, "word " * 500, "a"), (62, passages[3], "a"), (63, " \n", "a")]
+    for at_once in (repeated_passages.RUNS_AT_ONCE, 0):
+        monkeypatch.setattr(repeated_passages, "RUNS_AT_ONCE", at_once)
+        out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(frame(docs)).collect()}
+        assert {i: words(r.text) for i, r in out.items()} == without_repeats(docs)
+        assert out[60].text == out[62].text == "" and out[60].n_removed == out[60].n_sentences
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Made-up chat turns.
     a, b, c = ("user", "Hi"), ("assistant", "Hello"), ("user", "Bye")

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from staffline.llm import (chat, decontamination, exact_dedup, mixing, near_duplicates, quality, repeated_passages,
-                           token_counts, token_files, toxicity)
+                           signature_tree, token_counts, token_files, toxicity)
 from staffline.session import new_work_dir
 
 from compare import duck, spark_rows
@@ -59,6 +59,16 @@ def test_near_duplicates_equal_all_pairs(frame):
     assert sorted(map(tuple, found)) == shingle_classes(rows)
 
 
+@pytest.mark.parametrize("percent", [20, 45, 75])
+def test_sets_of_any_allowed_size_are_linked(percent):
+    elements = np.random.default_rng(2).integers(0, 1 << 63, 1000).astype(np.uint64)
+    for small, large in ((60, 70), (60, 130), (60, 290), (100, 220), (120, 590), (120, 610)):
+        sets = elements[:small], elements[:large]
+        found = signature_tree.SimilarSets([small, large], [signature_tree.signature(e) for e in sets], percent,
+                                           lambda i, j: 100 * small >= percent * large)
+        assert (found.root(0) == found.root(1)) == (100 * small >= percent * large)
+
+
 def test_distinct_documents_keep_one_of_each_class(frame):
     text = " ".join(f"w{i}" for i in range(100))
     docs = frame([(1, text, "a"), (2, text + " more", "b"), (3, "other words here", "a"), (3, "other words here", "a"), (4, None, "a")])

@@ -32,7 +32,7 @@ def shingle_classes(rows, percent=75):
     for _, text in rows:
         w = words(text)
         sets.append({tuple(w[i:i + 5]) for i in range(max(len(w) - 5, 0) + 1)} if w else set())
-    names = [i for i, _ in rows]
+    names = [float("inf") if i is None else i for i, _ in rows]
     changed = True
     while changed:
         changed = False
@@ -40,7 +40,7 @@ def shingle_classes(rows, percent=75):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= percent * len(a | b) and names[j] < names[i]:
                     names[i], changed = names[j], True
-    return sorted((i, len(s), n) for (i, _), s, n in zip(rows, sets, names))
+    return sorted(((i, len(s), None if n == float("inf") else n) for (i, _), s, n in zip(rows, sets, names)), key=str)
 
 
 def test_near_duplicates_equal_all_pairs(frame):
@@ -54,9 +54,9 @@ def test_near_duplicates_equal_all_pairs(frame):
             for _ in range(rng.randrange(0, 1 + len(base) // 40)):
                 copy[rng.randrange(len(copy))] = "changed"
             rows.append(" ".join(copy + (phrase if family % 4 == 0 else [])))
-    rows = list(enumerate(rows + ["", None, "one"]))
+    rows = [*enumerate(rows + ["", None, "one"]), *((None, "changed " + t) for t in rows[::3])]
     found = near_duplicates.similar_documents(frame([(i, t, "a") for i, t in rows])).collect()
-    assert sorted(map(tuple, found)) == shingle_classes(rows)
+    assert sorted(map(tuple, found), key=str) == shingle_classes(rows)
 
 
 @pytest.mark.parametrize("percent", [20, 45, 75])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_by_worker(name: str, make: Callable, argument):
+    """``make(argument)``, kept under ``name`` by the Python worker for its next tasks until the argument changes.
+
+    Functions travel to workers by value, so what they cache themselves is gone after each task.
+    """
+    kept = sys.modules.setdefault("kept_between_tasks", ModuleType("kept_between_tasks")).__dict__
+    if kept.get(name, (None,))[0] != argument:
+        kept[name] = argument, make(argument)
+    return kept[name][1]
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
@@ -46,6 +59,19 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
+def groups(texts: list[bytes], size: int = 4_000_000) -> Iterator[list[bytes]]:
+    """Texts in their order, about ``size`` bytes at a time; a longer text comes alone."""
+    group, held = [], 0
+    for text in texts:
+        if group and held + len(text) > size:
+            yield group
+            group, held = [], 0
+        group.append(text)
+        held += len(text)
+    if group:
+        yield group
+
+
 def small_or_shuffled(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """Mark a saved table for broadcast if its row count allows; otherwise leave it to a shuffled join."""
     return F.broadcast(df) if df.count() <= max_rows else df

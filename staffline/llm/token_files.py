@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +21,8 @@ from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
 from ..session import new_work_dir
-from .common import read_table, saved, slices, small_or_shuffled, text_bytes
-from .pieces import (OTHER_SPACE, SPACED_PIECE, PieceMemory, PlainPieces, encoded, id_bytes, load_tokenizer,
-                     read_definition)
+from .common import kept_by_worker, read_table, saved, slices, small_or_shuffled, text_bytes
+from .pieces import SpacedIds, load_tokenizer, read_definition
 
 BLOCK_IDS = 1 << 16
 
@@ -51,14 +49,13 @@ def unpack(data: bytes, bits: int, count: int, start: int = 0) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
 
 
-@lru_cache(maxsize=1)
-def id_memory(definition: str) -> tuple:
-    """A tokenizer and its memory of piece ids, which a Python worker keeps from one task to the next."""
-    tokenizer, settings = load_tokenizer(definition), json.loads(definition)
+def text_encoder(definition: str) -> SpacedIds:
+    """Ids of texts, in pieces, by the tokenizer of a JSON definition."""
+    settings = json.loads(definition)
     splits = settings["pre_tokenizer"] or {}
     byte_level = (splits.get("type") == "ByteLevel" and splits["use_regex"] and not splits["add_prefix_space"]
                   and settings["normalizer"] is None)
-    return tokenizer, PieceMemory(tokenizer, id_bytes, plain=PlainPieces(tokenizer) if byte_level else None)
+    return SpacedIds(load_tokenizer(definition), spaced=byte_level)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int | None = 2) -> DataFrame:
@@ -67,42 +64,40 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     Columns: ``part``, ``start`` (ids before the block within its part), ``n_ids``,
     ``bits``, ``doc_ids``, ``lengths`` (ids per document) and ``packed``. Documents
     ascend by ``doc_id`` over parts and blocks, nulls first; rows that share an id
-    stay side by side. A null or empty text is its end id alone. A long document
-    fills a block of its own. Columns other than ``doc_id`` and ``text`` are ignored.
+    stay side by side. A null or empty text is its end id alone. A block ends with the
+    document that fills it, so a very long document makes one long block. An empty table gives
+    no blocks. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     definition = read_definition(tokenizer_path)
     largest = max(load_tokenizer(definition).get_vocab_size(with_added_tokens=True) - 1, end_id or 0)
     bits = max(largest.bit_length(), 1)
-    end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
+    end = np.array([] if end_id is None else [end_id], "<u4")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
-        tokenizer, memory = id_memory(shared.value)
+        encoder = kept_by_worker("text-encoder", text_encoder, shared.value)
         part, start = TaskContext.get().partitionId(), 0
-        doc_ids, ids, size = [], [], 0
+        doc_ids, lengths, ids, size = [], [], [], 0
 
         def block():
-            data = np.frombuffer(b"".join(ids), "<u4")
+            data = np.concatenate(ids)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([start], pa.int64()), pa.array([len(data)], pa.int64()),
                  pa.array([bits], pa.int32()), pa.array([doc_ids], pa.list_(id_type)),
-                 pa.array([[len(i) // 4 for i in ids]], pa.list_(pa.int64())), pa.array([pack(data, bits)], pa.binary())],
+                 pa.array([lengths], pa.list_(pa.int64())), pa.array([pack(data, bits)], pa.binary())],
                 names=["part", "start", "n_ids", "bits", "doc_ids", "lengths", "packed"])
 
         for batch in slices(batches):
             id_type = batch.schema.field("doc_id").type
-            texts = batch.column("text").to_pylist()
-            whole = [OTHER_SPACE.search(t) is not None for t in texts]
-            pieces = [[] if w else SPACED_PIECE.findall(t) for t, w in zip(texts, whole)]
-            lookup = memory.learn(pieces)
-            for doc_id, text, alone, parts in zip(batch.column("doc_id").to_pylist(), texts, whole, pieces):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
-                ids.append((id_bytes(encoded(tokenizer, [text])[0]) if alone else b"".join(map(lookup, parts))) + end)
-                size += len(ids[-1]) // 4
+                lengths.append(len(found) + len(end))
+                ids += [found, end]
+                size += lengths[-1]
                 if size >= BLOCK_IDS:
                     yield block()
                     start += size
-                    doc_ids, ids, size = [], [], 0
+                    doc_ids, lengths, ids, size = [], [], [], 0
         if doc_ids:
             yield block()
 

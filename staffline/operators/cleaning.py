@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import age_on
-from ..specs import DEFAULT_EMAIL, DIRECTORY_DIMENSIONS, Dimension
+from ..functions.encoding import repair_text
+from ..functions.text import full_trim
+from ..specs import CODE_DIMENSIONS, DEFAULT_EMAIL, DIRECTORY_DIMENSIONS, Dimension
 from .joins import bounded_broadcast
 from .dedupe import once
 
@@ -38,7 +40,7 @@ def employee_directory(employee: DataFrame, catalog_codes: DataFrame,
     for d in dimensions:
         one = cats.filter(F.col("catalog") == F.lit(d.catalog)).select(
             F.col("code").alias(f"__c_{d.label_name}"), F.col("label").alias(d.label_name))
-        out = out.join(F.broadcast(one), F.col(d.code_column) == F.col(f"__c_{d.label_name}"),
+        out = out.join(one, F.col(d.code_column) == F.col(f"__c_{d.label_name}"),
                        "left").drop(f"__c_{d.label_name}")
     out = out.select(*DIRECTORY_COLUMNS)
     if sort:
@@ -111,6 +113,47 @@ def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.drop(*[c for c in columns if c in df.columns])
 
 
+def matched_codes(employee: DataFrame, catalog_codes: DataFrame,
+                  dimensions: list[Dimension] = CODE_DIMENSIONS) -> DataFrame:
+    """Codes as their catalog writes them, where only surrounding white space differs.
+
+    A code that its catalog holds as it stands stays, and so does one that several codes, or none, equal once trimmed.
+    """
+    spellings = bounded_broadcast(catalog_codes.filter(F.col("code").isNotNull())
+                                  .groupBy("catalog", full_trim("code").alias("__trimmed")).agg(F.collect_set("code").alias("__codes")))
+    for d in dimensions:
+        code, codes = F.col(d.code_column), F.col("__codes")
+        only = F.when((F.size(codes) == 1) & ~F.array_contains(codes, code), codes[0])
+        employee = (employee.join(spellings.filter(F.col("catalog") == d.catalog).drop("catalog"), full_trim(code) == F.col("__trimmed"), "left")
+                    .withColumn(d.code_column, F.coalesce(only, code)).drop("__trimmed", "__codes"))
+    return employee
+
+
+def clean_snapshot(employee: DataFrame, catalog_codes: DataFrame, as_of) -> DataFrame:
+    """Every stored row with damaged names repaired, the default e-mail filled in, codes as catalogs write them and ages as of ``as_of``.
+
+    A computed age outside 0 to 99 leaves the stored one. Cleaning a cleaned table changes nothing.
+    """
+    age = age_on("birth_date", as_of)
+    values = {"name": repair_text("name"), "email": F.coalesce("email", F.lit(DEFAULT_EMAIL)),
+              "age": F.when(age.between(0, 99), age).otherwise(F.col("age")).cast(employee.schema["age"].dataType)}
+    return matched_codes(employee.select(*[values.get(c, F.col(c)).alias(c) for c in employee.columns]), catalog_codes)
+
+
+def corrections(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Values that differ between two tables with the same keys: ``key``, ``column_name``, ``old_value``, ``new_value`` as text.
+
+    Rows that share a key have to be copies; a null key matches nothing.
+    """
+    columns = [c for c in before.columns if c != key]
+    old, new = (df.transform(once, [key]).select(key, F.struct(*columns).alias(side)) for df, side in ((before, "old"), (after, "new")))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")),
+               F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").cast("string").alias("old_value"),
+                        F.col(f"new.{c}").cast("string").alias("new_value"))) for c in columns]))
+    return old.join(new, key).select(key, F.inline(changed))
+
+
 def truncate_to_width(c: str | Column, width: int) -> Column:
     """The first ``width`` characters of a text value."""
     c = F.col(c) if isinstance(c, str) else c

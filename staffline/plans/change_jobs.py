@@ -1,54 +1,43 @@
 """Change jobs: apply keyed requests to the snapshot and derive feeds from the outcomes.
 
-The job writes the outcome of every request and the changed snapshot as new
-tables; the snapshot being read is never overwritten. The feeds and reports
-below recompute the outcomes from the tables they are given.
+The job stores the outcome of every request, the changed snapshot and the notification feed
+as one new version (see ``staffline.sources.versions``), in ``out_dir`` if given, where the next run goes on from it.
+The snapshot being read is never overwritten. The feeds and reports below recompute the outcomes from the
+tables they are given.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import changes
 from ..session import new_work_dir
 from ..sources.tables import catalog, scan_table
+from ..sources.versions import Change, working_tables
 
 
-@dataclass(frozen=True)
-class ChangeOutputs:
-    outcomes: str
-    snapshot: str
-    notifications: str
-
+def store_changes(requests: DataFrame, employee: DataFrame, change: Change) -> tuple[DataFrame, DataFrame]:
+    """Add the effects of ``requests`` to a version in the making; returns the outcomes and the new snapshot as stored."""
+    outcomes = change.replace("outcomes", changes.change_outcomes(requests, employee))
+    snapshot = change.replace("employee", changes.snapshot_after(outcomes, employee))
+    change.append("notifications", changes.notifications(outcomes))
+    return outcomes, snapshot
 
-def run_change_job(requests: DataFrame, employee: DataFrame, out_dir: str) -> ChangeOutputs:
-    """Write outcomes, then the new snapshot and the notification feed cut from them."""
-    spark = requests.sparkSession
-    paths = ChangeOutputs(f"{out_dir}/outcomes", f"{out_dir}/employee", f"{out_dir}/notifications")
-    changes.change_outcomes(requests, employee).write.mode("errorifexists").parquet(paths.outcomes)
-    outcomes = spark.read.parquet(paths.outcomes)
-    changes.snapshot_after(outcomes, employee).write.mode("errorifexists").parquet(paths.snapshot)
-    changes.notifications(outcomes).write.mode("errorifexists").parquet(paths.notifications)
-    return paths
 
+def _run(spark: SparkSession, tables_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    tables, start = working_tables(spark, out_dir, "changes", {"employee": scan_table(spark, tables_dir, "employee")})
+    with tables.change() as change:
+        return store_changes(scan_table(spark, tables_dir, "change_requests"), start["employee"], change)
 
-def _run(spark: SparkSession, tables_dir: str) -> ChangeOutputs:
-    return run_change_job(scan_table(spark, tables_dir, "change_requests"),
-                          scan_table(spark, tables_dir, "employee"),
-                          new_work_dir(spark, "changes"))
 
-
-def change_apply_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def change_apply_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole change job; returns each request's outcome."""
-    out = _run(spark, tables_dir)
-    return spark.read.parquet(out.outcomes).select("seq", "action", "employee_id", "outcome")
+    return _run(spark, tables_dir, out_dir)[0].select("seq", "action", "employee_id", "outcome")
 
 
-def change_apply_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def change_apply_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole change job; returns the snapshot after every request."""
-    return spark.read.parquet(_run(spark, tables_dir).snapshot)
+    return _run(spark, tables_dir, out_dir)[1]
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,12 +45,11 @@ def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    scan_table(spark, tables_dir, "employee"))
 
 
-def change_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The notification feed of successful changes, appended to a feed table."""
-    feed = changes.notifications(_outcomes(spark, tables_dir))
-    path = new_work_dir(spark, "change-feed") + "/notifications"
-    feed.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+def change_notifications(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The notification feed of successful changes, appended to the table ``notifications``."""
+    tables, _ = working_tables(spark, out_dir, "change-feed", {})
+    with tables.change() as change:
+        return change.append("notifications", changes.notifications(_outcomes(spark, tables_dir)))
 
 
 def recent_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

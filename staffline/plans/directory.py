@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from ..operators import cleaning
 from ..session import new_work_dir
 from ..sources.tables import scan_table
+from ..sources.versions import working_tables
 from ..specs import DEFAULT_EMAIL, EMPLOYEE_NAMES, EMPLOYEE_WIDTHS
 from ..operators.dedupe import once
 
@@ -62,27 +63,24 @@ def age_fallback(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
     return cleaning.fallback_age(scan_table(spark, tables_dir, "employee"), as_of)
 
 
-def email_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the default address where an e-mail is null, as a new snapshot table."""
-    emp = scan_table(spark, tables_dir, "employee")
-    filled = cleaning.backfill_nulls(emp, {"email": DEFAULT_EMAIL},
+def email_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the default address where an e-mail is null, as a new version of the employee table."""
+    tables, start = working_tables(spark, out_dir, "email-backfill", {"employee": scan_table(spark, tables_dir, "employee")})
+    filled = cleaning.backfill_nulls(start["employee"], {"email": DEFAULT_EMAIL},
                                      {"email": EMPLOYEE_WIDTHS["email"].limit})
-    path = new_work_dir(spark, "email-backfill") + "/employee"
-    filled.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select("employee_id", "email")
+    with tables.change() as change:
+        return change.replace("employee", filled).select("employee_id", "email")
 
 
 OBSOLETE_COLUMNS = ["department_code", "age"]
 
 
 def drop_obsolete_columns(spark: SparkSession, tables_dir: str,
-                          columns: list[str] = OBSOLETE_COLUMNS) -> DataFrame:
-    """Migrate the employee table by dropping unused columns, written as a new table."""
-    emp = scan_table(spark, tables_dir, "employee")
-    migrated = cleaning.drop_columns(emp, columns)
-    path = new_work_dir(spark, "drop-columns") + "/employee"
-    migrated.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+                          columns: list[str] = OBSOLETE_COLUMNS, out_dir: str | None = None) -> DataFrame:
+    """Migrate the employee table by dropping unused columns, as its new version; the old one stays readable."""
+    tables, start = working_tables(spark, out_dir, "drop-columns", {"employee": scan_table(spark, tables_dir, "employee")})
+    with tables.change() as change:
+        return change.replace("employee", cleaning.drop_columns(start["employee"], columns))
 
 
 # Expected-result SQL (DuckDB) for the jobs above, compared with them in the tests.

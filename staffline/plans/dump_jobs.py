@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..session import new_work_dir
 from ..sources import dump, sql_files
 from ..sources.tables import scan_table
+from ..sources.versions import Change, working_tables
 from ..specs import (CATALOG_CODES, DEPTO_AREA_COLUMN, DEPTO_KIND_COLUMN, DUMP_CATALOG_TABLES,
                      EMPLOYEE_NAMES)
 
@@ -92,12 +93,12 @@ def seed_append(catalog_codes: DataFrame, seed: DataFrame, catalogs: list[str])
     return existing.unionByName(new)
 
 
-def catalog_seed_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_seed_append(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add seed rows from the dump to the catalogs; the result is the table ``seeded_catalogs``."""
     seed = dump.load_catalog_rows(_parsed(spark, tables_dir))
-    result = seed_append(scan_table(spark, tables_dir, "catalog_codes"), seed, SEED_CATALOGS)
-    path = new_work_dir(spark, "catalog-seed") + "/catalog_codes"
-    result.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    tables, _ = working_tables(spark, out_dir, "catalog-seed", {})
+    with tables.change() as change:
+        return change.replace("seeded_catalogs", seed_append(scan_table(spark, tables_dir, "catalog_codes"), seed, SEED_CATALOGS))
 
 
 def upsert_by_key(current: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -105,17 +106,17 @@ def upsert_by_key(current: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return current.join(new.select(key).distinct(), key, "left_anti").unionByName(new)
 
 
-def department_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the dump's department rows (the later line of a repeated code wins)."""
+def department_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the dump's department rows (the later line of a repeated code wins) into the table ``department``."""
     rows = dump.load_catalog_rows(_parsed(spark, tables_dir)).filter(F.col("catalog") == "department")
     new = (rows.groupBy("code")
            .agg(F.max_by(F.struct("label", "kind", "area_code"), F.struct("file", "line_no")).alias("r"))
            .select("code", "r.label", "r.kind", "r.area_code"))
     current = (scan_table(spark, tables_dir, "catalog_codes").filter(F.col("catalog") == "department")
                .select("code", "label", "kind", "area_code"))
-    path = new_work_dir(spark, "department-upsert") + "/department"
-    upsert_by_key(current, new, "code").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    tables, start = working_tables(spark, out_dir, "department-upsert", {"department": current})
+    with tables.change() as change:
+        return change.replace("department", upsert_by_key(start["department"], new, "code"))
 
 
 def required_columns() -> dict[str, list[str]]:
@@ -128,8 +129,8 @@ class MissingColumnsError(ValueError):
     pass
 
 
-def reload_catalogs(parsed: DataFrame, out_dir: str) -> dict[str, str]:
-    """Replace each catalog with the rows of its dump section, one table per catalog.
+def reload_catalogs(parsed: DataFrame, change: Change) -> list[DataFrame]:
+    """Replace each catalog with the rows of its dump section, one table per catalog, all in one version.
 
     The column lists are checked first: if any statement lacks a required
     column the job fails naming every missing one and writes nothing. A
@@ -139,17 +140,9 @@ def reload_catalogs(parsed: DataFrame, out_dir: str) -> dict[str, str]:
     if missing:
         raise MissingColumnsError("dump lacks required columns: "
                                   + ", ".join(f"{t}.{c}" for t, c in missing))
-    spark = parsed.sparkSession
-    staged = f"{out_dir}/_loaded"
-    dump.load_catalog_rows(parsed).write.mode("errorifexists").parquet(staged)
-    loaded = spark.read.parquet(staged)
-    paths = {}
-    for _, (cat, *_) in DUMP_CATALOG_TABLES.items():
-        path = f"{out_dir}/{cat}"
-        rows = loaded.filter(F.col("catalog") == cat).select(*CATALOG_CODES.fieldNames())
-        rows.write.mode("overwrite").parquet(path)
-        paths[cat] = path
-    return paths
+    loaded = change.replace("loaded_catalogs", dump.load_catalog_rows(parsed))
+    return [change.replace(cat, loaded.filter(F.col("catalog") == cat).select(*CATALOG_CODES.fieldNames()))
+            for cat, *_ in DUMP_CATALOG_TABLES.values()]
 
 
 def missing_required_columns_list(parsed: DataFrame) -> list[tuple[str, str]]:
@@ -157,10 +150,10 @@ def missing_required_columns_list(parsed: DataFrame) -> list[tuple[str, str]]:
     return sorted((r.table_name, r.column) for r in rows)
 
 
-def catalog_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = reload_catalogs(_parsed(spark, tables_dir), new_work_dir(spark, "catalog-reload"))
-    frames = [spark.read.schema(CATALOG_CODES).parquet(p) for p in paths.values()]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def catalog_reload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    tables, _ = working_tables(spark, out_dir, "catalog-reload", {})
+    with tables.change() as change:
+        return reduce(DataFrame.unionByName, reload_catalogs(_parsed(spark, tables_dir), change))
 
 
 def load_sql_files(spark: SparkSession, path: str) -> DataFrame:

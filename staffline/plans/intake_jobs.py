@@ -1,9 +1,8 @@
 """Intake jobs: validate submitted records, store the accepted, quarantine the rest.
 
-The snapshot is append-only: a run writes the accepted rows, typed, as a new
-folder beside the stored employee table, and readers take the union of the
-base folder and its added folders. Nothing that is being read is ever
-overwritten.
+Given a folder for results (``out_dir``), a job appends accepted rows, typed, to the employee table kept
+there, and the next run starts from what this one left (see ``staffline.sources.versions``).
+Nothing that is being read is ever overwritten.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_day
 from ..operators import intake
-from ..session import new_work_dir
 from ..sources.tables import scan_table
+from ..sources.versions import Change, working_tables
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -39,6 +38,21 @@ def added_notifications(judged: DataFrame) -> DataFrame:
                       .alias("message"))
 
 
+def quarantined(judged: DataFrame) -> DataFrame:
+    """Rejected records as submitted, each with its reason."""
+    return judged.filter(F.col("outcome") != "accepted").select(
+        "seq", "submitted_at", "session_id", *intake.INTAKE_FIELDS, F.col("outcome").alias("reason"))
+
+
+def store_intake(judged: DataFrame, change: Change) -> tuple[DataFrame, DataFrame]:
+    """Add a judged batch to the tables of a version in the making; returns the judged and the accepted rows as stored."""
+    stored = change.replace("judged", judged)
+    accepted = change.append("employee", intake.accepted_rows(stored))
+    change.append("quarantine", quarantined(stored))
+    change.append("notifications", added_notifications(stored))
+    return stored, accepted
+
+
 def write_intake(judged: DataFrame, out_dir: str, mode: str = "errorifexists") -> IntakeOutputs:
     """Materialise one judged batch, then split it into its three outputs.
 
@@ -50,16 +64,14 @@ def write_intake(judged: DataFrame, out_dir: str, mode: str = "errorifexists") -
     judged.write.mode(mode).parquet(paths.judged)
     stored = judged.sparkSession.read.parquet(paths.judged)
     intake.accepted_rows(stored).write.mode(mode).parquet(paths.accepted)
-    quarantine = stored.filter(F.col("outcome") != "accepted").select(
-        "seq", "submitted_at", "session_id", *intake.INTAKE_FIELDS, F.col("outcome").alias("reason"))
-    quarantine.write.mode(mode).parquet(paths.quarantine)
+    quarantined(stored).write.mode(mode).parquet(paths.quarantine)
     added_notifications(stored).write.mode(mode).parquet(paths.notifications)
     return paths
 
 
-def _judge(spark: SparkSession, tables_dir: str, profile: str, as_of: dt.date) -> DataFrame:
+def _judge(spark: SparkSession, tables_dir: str, profile: str, as_of: dt.date, employee: DataFrame | None = None) -> DataFrame:
     records = scan_table(spark, tables_dir, "intake_records")
-    employee = scan_table(spark, tables_dir, "employee")
+    employee = employee or scan_table(spark, tables_dir, "employee")
     if profile == "strict":
         catalogs = scan_table(spark, tables_dir, "catalog_codes")
         return intake.judge(records, employee, catalogs, intake.strict_profile(as_of), as_of)
@@ -67,29 +79,29 @@ def _judge(spark: SparkSession, tables_dir: str, profile: str, as_of: dt.date) -
 
 
 def intake_load(spark: SparkSession, tables_dir: str, profile: str = "strict",
-                as_of: dt.date = AS_OF) -> DataFrame:
-    """Whole intake job: judge, write the outputs, and return one outcome per record."""
-    out = write_intake(_judge(spark, tables_dir, profile, as_of), new_work_dir(spark, f"intake-{profile}"))
-    return intake.outcomes(spark.read.parquet(out.judged))
+                as_of: dt.date = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Whole intake job: judge, store the results in one version, and return one outcome per record."""
+    tables, start = working_tables(spark, out_dir, f"intake-{profile}", {"employee": scan_table(spark, tables_dir, "employee")})
+    with tables.change() as change:
+        stored, _ = store_intake(_judge(spark, tables_dir, profile, as_of, start["employee"]), change)
+    return intake.outcomes(stored)
 
 
-def intake_strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intake_load(spark, tables_dir, "strict")
+def intake_strict_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return intake_load(spark, tables_dir, "strict", out_dir=out_dir)
 
 
-def intake_basic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return intake_load(spark, tables_dir, "basic")
+def intake_basic_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return intake_load(spark, tables_dir, "basic", out_dir=out_dir)
 
 
-def intake_minimal_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def intake_minimal_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Partial intake (id, name and hire date only): outcome per record, accepted rows appended."""
     records = scan_table(spark, tables_dir, "intake_records")
-    employee = scan_table(spark, tables_dir, "employee")
-    judged = intake.judge(records, employee, None, intake.minimal_profile(), AS_OF)
-    out = new_work_dir(spark, "intake-minimal")
-    judged.write.mode("errorifexists").parquet(f"{out}/judged")
-    stored = spark.read.parquet(f"{out}/judged")
-    intake.partial_rows(stored).write.mode("errorifexists").parquet(f"{out}/employee_added")
+    tables, start = working_tables(spark, out_dir, "intake-minimal", {"employee": scan_table(spark, tables_dir, "employee")})
+    with tables.change() as change:
+        stored = change.replace("judged", intake.judge(records, start["employee"], None, intake.minimal_profile(), AS_OF))
+        change.append("employee", intake.partial_rows(stored))
     return intake.outcomes(stored)
 
 

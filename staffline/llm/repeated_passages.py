@@ -1,113 +1,83 @@
-"""Removing passages that repeat across documents, to the word.
+"""Removing passages that repeat across documents: sliding spans of sentences.
 
-Wherever 25 words in a row stand earlier in the corpus, in another document or further
-up in the same one, they are removed, no matter where sentences begin and end. Words are
-what stands between white space, and equal whatever the case of ASCII letters.
-
-Hashing every run of 25 words of the corpus would move far more data than the texts
-hold. So each run is first represented by the 13 words in it that hash lowest. Neighbouring
-runs mostly share these words, and equal runs always do; only runs whose representative
-occurs again are then compared.
+From every sentence on, a run of at least two consecutive sentences is hashed, and the hashes of the whole corpus are
+joined: sentences in a span that stands earlier, in another document or further up in the same
+one, are removed. Copied passages rarely begin and end with a sentence, so each match is
+extended word by word into the sentences before and behind it. Words are what stands between
+white space, and equal whatever the case of ASCII letters.
 """
 
 from __future__ import annotations
 
-import re
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
 
-from .common import read_table, saved, slices, text_bytes
+from .common import attach_group, read_table, saved, slices, text_bytes
+from .words import WordHashes
 
-RUN_WORDS = 25
-RUNS_AT_ONCE = 4_000_000
+# A span is the shortest run of at least so many sentences that has so many words.
+SPAN_SENTENCES = 2
+SPAN_WORDS = 10
+SPANS_AT_ONCE = 1_000_000
 
-# The filter of repeated representatives: bits for each, at most 128 MB in all, built in pieces of 32 KB.
+# The filter of repeated spans: bits for each, at most 128 MB in all, built in pieces of 32 KB.
 FILTER_BITS_EACH = 16
 MAX_FILTER_BITS = 1 << 30
 PIECE_BITS = 1 << 18
 
-# A sentence ends with its punctuation and the white space behind it, or with its line.
-SENTENCE = re.compile(rb"[^.!?\n]*(?:[.!?]+(?=\s|$)\s*|[.!?]+|\n\s*|$)")
-WORD = re.compile(rb"\S+")
-
-_BASE = 0x9E3779B97F4A7C15
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-_SHIFT = np.uint64(32)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        x = (x ^ (x >> _SHIFT)) * _MIX
-    return x ^ (x >> _SHIFT)
-
-
-_BYTES = _mixed(np.arange(1, 257, dtype=np.uint64))
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_IS_STOP = np.isin(np.arange(256), list(b".!?"))
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2 ** bits`` powers of the hash's base and of its inverse."""
-    up, down = (np.full(1 << bits, b, np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+@dataclass
+class Sentences:
+    """A text's words (hashes, first bytes) and the word behind each sentence's last."""
 
+    words: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
-def _hashes(values: np.ndarray, first: np.ndarray, last: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Hashes of the stretches of ``values`` from each ``first`` up to its ``last`` (exclusive)."""
-    up, down = powers
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return _mixed((total[last] - total[first]) * down[first])
+    def spans(self, hashes: WordHashes, sentences: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The span from each sentence on, if the text has enough behind it: hash, first sentence, sentence behind the last."""
+        edges = np.r_[0, self.ends]
+        start = np.arange(len(self.ends))
+        end = np.maximum(start + sentences, np.searchsorted(edges, edges[:-1] + least))
+        start, end = start[end <= len(self.ends)], end[end <= len(self.ends)]
+        return hashes.stretches(self.words, edges[start], edges[end]), start, end
 
 
-def runs(text: bytes, least: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and representative of the ``least`` words from each word on that has so many."""
-    codes = np.frombuffer(text.lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(np.r_[True, _IS_SPACE[codes], True]))
-    first, last = edges[::2], edges[1::2]
-    n = len(first) - least + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    powers = _powers(max(len(codes).bit_length(), 16))
-    words = _hashes(_BYTES[codes], first, last, powers)
-    phrase = least // 2 + 1
-    at = np.arange(len(words) - phrase + 1)
-    lowest, width, span = _hashes(words, at, at + phrase, powers), 1, least - phrase + 1
-    while width < span:
-        step = min(width, span - width)
-        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-    return _hashes(words, at[:n], at[:n] + least, powers), lowest
+def sentences_of(text: bytes, hashes: WordHashes) -> Sentences:
+    """A sentence ends with a word that ends in ``.``, ``!`` or ``?``, with its line, or with the text."""
+    words, begins, ends = hashes.words(text)
+    if not len(words):
+        return Sentences(words, begins, ends)
+    codes = np.frombuffer(text, np.uint8)
+    line_feeds = np.flatnonzero(codes == 10)
+    last = _IS_STOP[codes[ends - 1]]
+    last[:-1] |= np.searchsorted(line_feeds, begins[1:]) > np.searchsorted(line_feeds, ends[:-1])
+    last[-1] = True
+    return Sentences(words, begins, np.flatnonzero(last) + 1)
 
 
-def repeated_phrases(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the representatives that occur more than once; others may pass it, too."""
-    span = least - least // 2
-
+def repeated_spans(docs: DataFrame, sentences: int, least: int) -> np.ndarray:
+    """A bitmap of the span hashes that occur more than once; others may pass it, too."""
     def count(held):
-        phrases, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(phrases.view(np.int64)), pa.array(n, pa.int64())], names=["phrase", "n"])
+        spans, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(spans.view(np.int64)), pa.array(n, pa.int64())], names=["span", "n"])
 
     def find(batches):
-        held, size = [], 0
+        hashes, held, size = WordHashes(), [], 0
         for batch in slices(batches):
             for text in batch.column("text").to_pylist():
-                lowest = runs(text, least)[1]
-                if not len(lowest):
-                    continue
-                starts = np.flatnonzero(np.r_[True, lowest[1:] != lowest[:-1]])
-                # One place represents at most ``span`` runs; more in a row have the phrase at several places.
-                held.append(np.repeat(lowest[starts], 1 + (np.diff(np.r_[starts, len(lowest)]) > span)))
+                held.append(sentences_of(text, hashes).spans(hashes, sentences, least)[0])
                 size += len(held[-1])
-            if size > RUNS_AT_ONCE:
+            if size > SPANS_AT_ONCE:
                 yield count(held)
                 held, size = [], 0
-        if held:
+        if size:
             yield count(held)
 
     def piece(table: pa.Table) -> pa.Table:
@@ -115,10 +85,10 @@ def repeated_phrases(docs: DataFrame, least: int) -> np.ndarray:
         bits[table.column("slot").to_numpy() % PIECE_BITS] = 1
         return pa.table({"piece": table.column("piece")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
-    repeated = saved(docs.select(text_bytes().alias("text")).mapInArrow(find, "phrase bigint, n bigint")
-                     .groupBy("phrase").agg(F.sum("n").alias("n")).filter("n > 1").select("phrase"), "repeated-phrases")
+    repeated = saved(docs.select(text_bytes().alias("text")).mapInArrow(find, "span bigint, n bigint")
+                     .groupBy("span").agg(F.sum("n").alias("n")).filter("n > 1").select("span"), "repeated-spans")
     size = min(max(1 << (repeated.count() * FILTER_BITS_EACH).bit_length(), PIECE_BITS), MAX_FILTER_BITS)
-    slots = repeated.select(F.col("phrase").bitwiseAND(F.lit(size - 1).cast("bigint")).alias("slot"))
+    slots = repeated.select(F.col("span").bitwiseAND(F.lit(size - 1).cast("bigint")).alias("slot")).distinct()
     pieces = slots.withColumn("piece", F.floor(F.col("slot") / PIECE_BITS)).groupBy("piece").applyInArrow(
         piece, "piece bigint, bits binary")
     bitmap = np.zeros((size // PIECE_BITS, PIECE_BITS // 8), np.uint8)
@@ -127,104 +97,102 @@ def repeated_phrases(docs: DataFrame, least: int) -> np.ndarray:
     return bitmap.reshape(-1)
 
 
-def repeated_runs(docs: DataFrame, least: int) -> DataFrame:
+def common_start(a: np.ndarray, b: np.ndarray) -> int:
+    """How many entries two arrays share from their beginning on."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def repeated_stretches(docs: DataFrame, sentences: int, least: int) -> DataFrame:
     """Stretches of words that stand earlier: ``key``, ``first``, ``last`` (exclusive).
 
-    Documents are ordered by id and key. Each task settles the repeats it sees itself and
-    passes on one occurrence of a run per four million, so no run gathers many rows.
-    A run does not repeat one that it overlaps.
+    Documents are ordered by id and key. A span does not repeat one that it overlaps.
     """
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_phrases(docs, least))
-
-    def settle(held):
-        run, doc, key, first = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((first, key, doc, run))
-        run, doc, key, first = (c[order] for c in (run, doc, key, first))
-        new = np.r_[True, run[1:] != run[:-1]]
-        leader = np.maximum.accumulate(np.where(new, np.arange(len(run)), 0))
-        again = (doc != doc[leader]) | (key != key[leader]) | (first >= first[leader] + least)
-        # Rows that repeat id and text are one document.
-        same = np.r_[False, ~new[1:] & (doc[1:] == doc[:-1]) & (key[1:] == key[:-1]) & (first[1:] == first[:-1])]
-        open_ = ~again & ~same
-        # Repeats in a row become one stretch.
-        k, f = key[again], first[again]
-        order = np.lexsort((f, k))
-        k, f = k[order], f[order]
-        starts = np.flatnonzero(np.r_[True, (k[1:] != k[:-1]) | (f[1:] > f[:-1] + 1)][:len(k)])
-        ends = np.r_[starts[1:], len(k)][:len(starts)] - 1
-        n, m = int(open_.sum()), len(starts)
-        columns = (pa.array(np.r_[run[open_], np.zeros(m, np.int64)], mask=np.arange(n + m) >= n), np.r_[doc[open_], np.zeros(m, np.int64)],
-                   np.r_[key[open_], k[starts]], np.r_[first[open_], f[starts]], np.r_[first[open_], f[ends]] + np.int32(least))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["run", "doc", "key", "first", "last"])
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_spans(docs, sentences, least))
 
     def find(batches):
-        held, size, bitmap = [], 0, repeated.value
+        hashes, bitmap = WordHashes(), repeated.value
         for batch in slices(batches):
-            docs_, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "key"))
-            for doc, key, text in zip(docs_, keys, batch.column("text").to_pylist()):
-                found, lowest = runs(text, least)
-                slot = (lowest & np.uint64(len(bitmap) * 8 - 1)).astype(np.int64)
-                first = np.flatnonzero(bitmap[slot >> 3] & (128 >> (slot & 7)))
-                if len(first):
-                    held.append((found[first].view(np.int64), np.full(len(first), doc), np.full(len(first), key),
-                                 first.astype(np.int32)))
-                    size += len(first)
-            if size > RUNS_AT_ONCE:
-                yield settle(held)
-                held, size = [], 0
-        if held:
-            yield settle(held)
+            rows = [], [], [], [], [], [], [], [], []
+            for doc, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "key", "text"))):
+                found = sentences_of(text, hashes)
+                spans, starts, ends = found.spans(hashes, sentences, least)
+                slot = (spans & np.uint64(len(bitmap) * 8 - 1)).astype(np.int64)
+                edges = [0, *found.ends.tolist()]
+                words = found.words.view(np.int64)
+                for at in np.flatnonzero(bitmap[slot >> 3] & (128 >> (slot & 7))).tolist():
+                    i, end = int(starts[at]), int(ends[at])
+                    first, last = edges[i], edges[end]
+                    before, behind = words[edges[max(i - 1, 0)]:first], words[last:edges[min(end + 1, len(edges) - 1)]]
+                    for column, value in zip(rows, (spans[at].view(np.int64), doc, key, i, end, first, last, before[::-1], behind)):
+                        column.append(value)
+            types = [pa.int64()] * 7 + [pa.list_(pa.int64())] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types)],
+                                             names=["span", "doc", "key", "start", "end", "first", "last", "before", "behind"])
+
+    def extend(batches):
+        for batch in slices(batches, 4096):
+            before, behind, first_before, first_behind = (
+                batch.column(c) for c in ("before", "behind", "first_before", "first_behind"))
+            values = [(c.values.to_numpy(), c.offsets.to_numpy()) for c in (before, first_before, behind, first_behind)]
+            shared = np.array([[common_start(a[i[n]:i[n + 1]], b[j[n]:j[n + 1]]) for n in range(batch.num_rows)]
+                               for (a, i), (b, j) in (values[:2], values[2:])], np.int64).reshape(2, -1)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(batch.column("first").to_numpy() - shared[0]),
+                                              pa.array(batch.column("last").to_numpy() + shared[1])], names=["key", "first", "last"])
 
     found = saved(docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("doc"), "key",
                               text_bytes().alias("text"))
-                  .mapInArrow(find, "run bigint, doc bigint, key bigint, first int, last int"), "word-runs")
-    leader = F.min(F.struct("doc", "key", "first")).over(W.partitionBy("run"))
-    later = found.filter("run IS NOT NULL").select("run", "doc", "key", "first").withColumn("leader", leader).filter(
-        (F.col("doc") != F.col("leader.doc")) | (F.col("key") != F.col("leader.key"))
-        | (F.col("first") >= F.col("leader.first") + least))
-    return found.filter("run IS NULL").select("key", "first", "last").unionByName(
-        later.select("key", "first", (F.col("first") + least).alias("last")))
+                  .mapInArrow(find, "span bigint, doc bigint, key bigint, start bigint, end bigint, first bigint, last bigint, "
+                                    "before array<bigint>, behind array<bigint>"), "document-spans")
+    earliest = saved(found.groupBy("span").agg(F.min(F.struct("doc", "key", "start", "end", "before", "behind")).alias("e"), F.count("*").alias("n"))
+                     .filter("n > 1"), "earliest-spans")
+    later = attach_group(found, earliest, "span", "n").filter(
+        (F.col("doc") != F.col("e.doc")) | (F.col("key") != F.col("e.key")) | (F.col("start") >= F.col("e.end")))
+    return later.select("key", "first", "last", "before", "behind", F.col("e.before").alias("first_before"),
+                        F.col("e.behind").alias("first_behind")).mapInArrow(extend, "key bigint, first bigint, last bigint")
 
 
-def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS) -> DataFrame:
-    """Each document without the words that repeat earlier ones: ``doc_id``, ``text``, ``n_sentences``, ``n_removed``, ``removed``.
+def remove_repeated_passages(docs: DataFrame, sentences: int = SPAN_SENTENCES, least: int = SPAN_WORDS) -> DataFrame:
+    """Each document without the passages that repeat earlier ones: ``doc_id``, ``text``, ``n_sentences``, ``n_removed``, ``removed``.
 
+    A passage is a run of at least ``sentences`` whole sentences with ``least`` words or more, and the equal words around it.
     ``removed`` lists the byte ranges (first included, last not) cut from the UTF-8 text;
     ``n_removed`` counts the sentences that lost words, in whole or in part.
     The document with the smallest id keeps a passage; a text made up of repeated
-    passages becomes empty. Texts of fewer than ``least`` words are never changed. Null
-    texts come out empty, null ids rank last, and rows that repeat id and text come out alike.
+    passages becomes empty, and one of fewer sentences never changes. Null texts come out empty, null ids rank last,
+    rows that repeat id and text come out alike, and an empty table gives no rows. A very long text takes about
+    50 bytes of memory a word. Other columns are ignored.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
-    marked = repeated_runs(keyed, least).groupBy("key").agg(
+    marked = repeated_stretches(keyed, sentences, least).groupBy("key").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
-    def stretches(text: bytes, firsts: np.ndarray, lasts: np.ndarray) -> list[tuple[int, int]]:
-        """Byte ranges of the marked words, each with the white space behind it."""
-        starts = [m.start() for m in WORD.finditer(text)] + [len(text)]
-        starts[0] = 0
-        depth = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(depth, firsts, 1)
-        np.add.at(depth, lasts, -1)
-        edges = np.flatnonzero(np.diff(np.r_[False, np.cumsum(depth) > 0]))
-        return [(starts[a], starts[b]) for a, b in edges.reshape(-1, 2)]
-
     def cut(batches):
+        hashes = WordHashes()
         for batch in slices(batches):
             texts, counts, gone, ranges = [], [], [], []
             for text, firsts, lasts in zip(*(batch.column(c) for c in ("text", "firsts", "lasts"))):
                 text = text.as_py()
-                ends = np.cumsum([len(s) for s in SENTENCE.findall(text) if s], dtype=np.int64)
-                removed = stretches(text, firsts.values.to_numpy(), lasts.values.to_numpy()) if firsts.is_valid else []
-                touched = np.zeros(len(ends), bool)
+                found = sentences_of(text, hashes)
+                removed, touched = [], 0
+                if firsts.is_valid:
+                    depth = np.zeros(len(found.words) + 1, np.int64)
+                    np.add.at(depth, firsts.values.to_numpy(), 1)
+                    np.add.at(depth, lasts.values.to_numpy(), -1)
+                    covered = np.cumsum(depth) > 0
+                    edges = np.flatnonzero(np.diff(np.r_[False, covered])).reshape(-1, 2)
+                    begins = np.r_[found.begins, len(text)]
+                    begins[0] = 0
+                    removed = [(int(begins[a]), int(begins[b])) for a, b in edges]
+                    touched = int(np.count_nonzero(np.add.reduceat(covered[:-1], np.r_[0, found.ends[:-1]])))
                 kept, at = [], 0
                 for a, b in removed:
-                    touched[np.searchsorted(ends, a, side="right"):np.searchsorted(ends, b) + 1] = True
                     kept.append(text[at:a])
                     at = b
                 texts.append(b"".join([*kept, text[at:]]))
-                counts.append(len(ends))
-                gone.append(int(touched.sum()))
+                counts.append(len(found.ends))
+                gone.append(touched)
                 ranges.append([{"first": a, "last": b} for a, b in removed])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),

@@ -38,27 +38,31 @@ class WordHashes:
         self.up[0] = self.down[0] = 1
         self.up, self.down = np.multiply.accumulate(self.up), np.multiply.accumulate(self.down)
 
-    def stretches(self, values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Hashes of the stretches of ``values`` from each ``first`` up to its ``last`` (exclusive)."""
-        total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * self.up[:len(values)], out=total[1:])
-        return mixed((total[last] - total[first]) * self.down[first])
+    def stretches(self, values: np.ndarray, first: np.ndarray, last: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+        """Hashes of the stretches of ``values`` from each ``first`` up to its ``last`` (exclusive), both ascending.
 
-    def words(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's hash, and where it begins and ends."""
-        codes = np.frombuffer(text.lower(), np.uint8)
-        edges = np.flatnonzero(np.diff(np.r_[True, _IS_SPACE[codes], True]))
-        first, last = edges[::2], edges[1::2]
+        ``table`` turns small values into numbers to hash. Only a block is worked on at a time.
+        """
         hashes, start = np.zeros(len(first), np.uint64), 0
         while start < len(first):
             a = first[start]
             end = int(np.searchsorted(last, a + BLOCK_BYTES))
             if end <= start:
-                hashes[start], end = int.from_bytes(blake2b(codes[a:last[start]], digest_size=8).digest(), "little"), start + 1
+                hashes[start], end = int.from_bytes(blake2b(values[a:last[start]].tobytes(), digest_size=8).digest(), "little"), start + 1
             else:
-                hashes[start:end] = self.stretches(_BYTES[codes[a:last[end - 1]]], first[start:end] - a, last[start:end] - a)
+                block = values[a:last[end - 1]] if table is None else table[values[a:last[end - 1]]]
+                total = np.zeros(len(block) + 1, np.uint64)
+                np.cumsum(block * self.up[:len(block)], out=total[1:])
+                hashes[start:end] = mixed((total[last[start:end] - a] - total[first[start:end] - a]) * self.down[first[start:end] - a])
             start = end
-        return hashes, first, last
+        return hashes
+
+    def words(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's hash, and where it begins and ends."""
+        codes = np.frombuffer(text.lower(), np.uint8)
+        edges = np.flatnonzero(np.diff(np.r_[True, _IS_SPACE[codes], True]))
+        first, last = edges[::2], edges[1::2]
+        return self.stretches(codes, first, last, _BYTES), first, last
 
     def of_texts(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text the hashes and the lengths of its words."""

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from staffline.llm import (chat, decontamination, exact_dedup, mixing, near_duplicates, quality, repeated_passages,
                            signature_tree, token_counts, token_files, toxicity)
+from staffline.llm import words as word_hashes
 from staffline.session import new_work_dir
 
 from compare import duck, spark_rows
@@ -156,22 +157,37 @@ def test_targets_and_copies(spark, frame):
 
 def test_repeated_passages_stay_once(frame):
     passage = " ".join(f"Sentence {w} of the shared passage has some words." for w in "abcdefg")
+    short = "One shared sentence of six words. Another one of six words. A third with six words here."
     docs = [(1, "Own start here. " + passage + " Own end.", "a"), (2, "Another start! " + passage + "\nAnother end.", "a"),
-            (3, "Short one. Short two.", "a"), (4, "Short one. Short two.", "a"), (5, None, "a")]
+            (3, "Short one. Short two.", "a"), (4, "Short one. Short two.", "a"), (5, None, "a"), (6, short + " End six.", "a"), (7, "Seven: " + short, "a")]
     out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(frame(docs)).collect()}
     assert out[1].text == docs[0][1] and out[3].text == out[4].text == "Short one. Short two." and out[5].text == ""
     assert "shared" not in out[2].text and out[2].text.startswith("Another start!") and out[2].text.endswith("Another end.")
+    assert out[6].text == docs[5][1] and out[7].text == "Seven: " and (out[7].n_sentences, out[7].n_removed) == (3, 3)
 
 
-def without_repeats(rows, least=25):
-    """Texts as word lists without the words of runs that stand earlier, by comparing all runs in order."""
-    earlier, out = {}, {}
+def without_repeats(rows, sentences=2, least=10):
+    """Texts as word lists without spans of sentences that stand earlier and the equal words around them."""
+    earliest, out = {}, {}
     for i, text, _ in sorted(rows):
-        w, gone = words(text), set()
-        for k in range(len(w) - least + 1):
-            doc, place = earlier.setdefault(tuple(w[k:k + least]), (i, k))
-            if doc != i or k >= place + least:
-                gone.update(range(k, k + least))
+        cut = [words(s) for s in re.findall(r"[^\n]*?[.!?](?=\s)|[^\n]+", text)]
+        cut = [s for s in cut if s]
+        w, edges, gone = sum(cut, []), [0], set()
+        for s in cut:
+            edges.append(edges[-1] + len(s))
+        for k in range(len(cut) - sentences + 1):
+            end = next((e for e in range(k + sentences, len(edges)) if edges[e] - edges[k] >= least), None)
+            if end is None:
+                continue
+            first, last = edges[k], edges[end]
+            around = w[edges[max(k - 1, 0)]:first], w[last:edges[min(end + 1, len(cut))]]
+            doc, place, before, behind = earliest.setdefault(tuple(w[first:last]), (i, end, *around))
+            if doc != i or k >= place:
+                while before and around[0] and before[-1] == around[0][-1]:
+                    first, before, around = first - 1, before[:-1], (around[0][:-1], around[1])
+                while behind and around[1] and behind[0] == around[1][0]:
+                    last, behind, around = last + 1, behind[1:], (around[0], around[1][1:])
+                gone.update(range(first, last))
         out[i] = [x for k, x in enumerate(w) if k not in gone]
     return out
 
@@ -179,15 +195,26 @@ def without_repeats(rows, least=25):
 def test_repeated_passages_in_mid_sentence_equal_brute_force(frame, monkeypatch):
     rng = random.Random(8)
     text = lambda n: " ".join(f"W{rng.randrange(900)}" + rng.choice(["", "", "", "", ".", ",\n"]) for _ in range(n))
-    passages = [text(n) for n in (24, 25, 26, 54, 90)] + ["no stop " * 30]
+    passages = [text(n) for n in (12, 25, 26, 54, 90)] + ["no stop " * 30]
     docs = [(i, " ".join([text(rng.randrange(40)), rng.choice(passages), text(rng.randrange(9)), rng.choice(passages).upper(),
                           text(rng.randrange(3))]), "a") for i in range(60)]
-    docs += [(60, docs[3][1], "a"), (61, "word " * 500, "a"), (62, passages[3], "a"), (63, " \n", "a")]
-    for at_once in (repeated_passages.RUNS_AT_ONCE, 0):
-        monkeypatch.setattr(repeated_passages, "RUNS_AT_ONCE", at_once)
+    docs += [(60, docs[3][1], "a"), (61, "word word word word word. " * 50, "a"), (62, passages[4], "a"), (63, " \n", "a")]
+    for at_once in (repeated_passages.SPANS_AT_ONCE, 0):
+        monkeypatch.setattr(repeated_passages, "SPANS_AT_ONCE", at_once)
         out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(frame(docs)).collect()}
         assert {i: words(r.text) for i, r in out.items()} == without_repeats(docs)
-        assert out[60].text == out[62].text == "" and out[60].n_removed == out[60].n_sentences
+        assert out[60].text == "" and out[60].n_removed == out[60].n_sentences
+    assert repeated_passages.remove_repeated_passages(frame([])).count() == 0
+
+
+def test_words_of_any_length_are_hashed_alike(monkeypatch):
+    text = "ab Cd efghijklmnopqrst ab " * 40 + "x" * 100 + " cd " + "x" * 100
+    whole = word_hashes.WordHashes().words(text.encode())[0]
+    by_word = {}
+    assert all(by_word.setdefault(w, h) == h for w, h in zip(words(text), whole.tolist())) and len(set(by_word.values())) == len(by_word)
+    monkeypatch.setattr(word_hashes, "BLOCK_BYTES", 30)
+    cut = word_hashes.WordHashes().words(text.encode())[0]
+    assert (cut[:160] == whole[:160]).all() and cut[160] == cut[162] and cut[161] == whole[161]
 
 
 def test_only_maximal_conversations_are_rendered(spark):

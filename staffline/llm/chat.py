@@ -17,8 +17,13 @@ from .common import read_table, saved
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 
+def without_markers(text: Column) -> Column:
+    """Text that cannot begin or end a turn: a space breaks up every marker in it."""
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def rendered_turn(turn: Column) -> Column:
-    return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"), turn["text"], F.lit(TURN_END + "\n"))
+    return F.concat(F.lit(TURN_START), without_markers(turn["role"]), F.lit("\n"), without_markers(turn["text"]), F.lit(TURN_END + "\n"))
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -48,8 +53,9 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     Reads ``conv_id``, ``turn``, ``role`` and ``text``. Turns come in the order of
     ``turn``, null first; turns that share a number are ordered by a hash. A
     turn logged twice counts once. A null role reads "unknown", a null text is empty,
-    and turns without a conversation id form one conversation. A rendered
-    conversation has to fit one row.
+    and turns without a conversation id form one conversation. Turn markers inside a role or text
+    are broken up by a space, so nobody's words can pass for another turn. A rendered
+    conversation has to fit one row. An empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
     turns = conversations.select(F.struct("conv_id").alias("conversation"), "turn", role.alias("role"), text.alias("text"),

@@ -7,11 +7,15 @@ from collections.abc import Callable, Iterator
 from types import ModuleType
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 
+# Name under which a worker keeps objects between tasks.
+KEPT = "kept_between_tasks"
+
 # A group holding more than one row in this many counts as hot. At most this
 # many groups can be hot, whatever the size of the table, so they may be broadcast.
 HOT_SHARE = 256
@@ -37,16 +41,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def kept_by_worker(name: str, make: Callable, argument):
-    """``make(argument)``, kept under ``name`` by the Python worker for its next tasks until the argument changes.
+    """``make(argument)``, kept under ``name`` by the Python worker for its next tasks of the same stage.
 
     Functions travel to workers by value, so what they cache themselves is gone after each task.
     """
-    kept = sys.modules.setdefault("kept_between_tasks", ModuleType("kept_between_tasks")).__dict__
-    if kept.get(name, (None,))[0] != argument:
-        kept[name] = argument, make(argument)
+    kept = sys.modules.setdefault(KEPT, ModuleType(KEPT)).__dict__
+    stage = TaskContext.get().stageId()
+    if kept.get(name, (None,))[0] != stage:
+        kept[name] = stage, make(argument)
     return kept[name][1]
 
 
+def free_worker() -> None:
+    """Give back what the Python worker still holds from earlier stages, as it lives on while other stages need the memory."""
+    context, kept = TaskContext.get(), sys.modules.get(KEPT)
+    if context and kept:
+        for name, value in list(vars(kept).items()):
+            if isinstance(value, tuple) and value[0] != context.stageId():
+                delattr(kept, name)
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, null as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
@@ -54,6 +69,7 @@ def text_bytes(column: str = "text") -> Column:
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """Arrow batches in short slices, so that few texts are Python objects at a time."""
+    free_worker()
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

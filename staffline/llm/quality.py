@@ -29,7 +29,7 @@ BUCKETS = 64
 N_FEATURES = 2 * BUCKETS + 5
 HIDDEN, GATE = 24, 12
 NETWORKS = 4
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 _SHAPE = bytes(0x61 if 0x61 <= c <= 0x7A or c >= 0x80 else 0x41 if 0x41 <= c <= 0x5A else 0x30 if 0x30 <= c <= 0x39 else c
                for c in range(256))

@@ -34,8 +34,8 @@ def token_requests(log: DataFrame, logins: DataFrame,
     """
     req = (log.filter((F.col("token_state") == "valid") & F.col("session_id").isNotNull())
            .transform(once, ["seq"]))
-    issued = (logins.transform(once, ["session_id"])
-              .select(F.col("session_id").alias("__sid"), "issued_at"))
+    # Deduplicated by both columns, this side is shuffled for the join itself, which lets Spark split a session with many requests.
+    issued = logins.select(F.col("session_id").alias("__sid"), "issued_at").distinct()
     joined = req.join(issued, F.col("session_id") == F.col("__sid"), "left")
     limit = F.col("issued_at") + F.expr(f"INTERVAL {int(lifetime_seconds)} SECONDS")
     return joined.withColumn("expired", F.when(F.col("issued_at").isNotNull(), F.col("ts") > limit))

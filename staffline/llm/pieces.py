@@ -86,7 +86,8 @@ class WordLengths(dict):
             letters, signs = match.groups()
             if signs not in self.signs:
                 self.signs[signs] = self.known.get(signs) or self.merged(signs)
-            return self[letters] + self.signs[signs]
+            # Looking up the letters may empty both memories.
+            return self.signs[signs] + self[letters]
         if self.held > REMEMBERED_BYTES:
             self.clear()
             self.signs.clear()

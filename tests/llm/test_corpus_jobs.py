@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from staffline.llm import (chat, decontamination, exact_dedup, mixing, near_duplicates, quality, repeated_passages,
+from staffline.llm import (chat, decontamination, exact_dedup, mixing, near_duplicates, pieces, quality, repeated_passages,
                            signature_tree, token_counts, token_files, toxicity)
 from staffline.llm import words as word_hashes
 from staffline.session import new_work_dir
@@ -112,6 +112,14 @@ def test_token_counts_and_files_equal_the_library(spark, frame):
     assert ids == sorted(ids, key=lambda i: -1 if i is None else i)
 
 
+def test_words_are_counted_alike_when_memory_runs_full(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 0)
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    lengths = pieces.WordLengths(tokenizer, token_counts.whole_tokens(tokenizer))
+    for word in ("qwertyish.", "the,", "zxcvbnm?!", "qwertyish.", "don't"):
+        assert lengths[word.encode()] == len(tokenizer.encode(word, add_special_tokens=False).ids)
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 24, 31])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1001).astype("<u4")

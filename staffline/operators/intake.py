@@ -27,8 +27,8 @@ from ..functions.dates import age_on, as_date, parse_ymd
 from ..functions.text import canonical_digits, full_trim, is_ascii_digits, is_blank_or_null
 from ..session import checkpoint_root
 from ..specs import INTAKE_FIELDS
-from .joins import bounded_broadcast
 from .dedupe import once
+from .joins import bounded_broadcast, join_per_key
 
 CODE_FIELDS = ["marital_code", "risk_code", "nationality_code", "pension_code",
                "work_center_code", "job_code", "insurer_code", "area_code"]
@@ -242,8 +242,7 @@ def judge(records: DataFrame, stored_ids: DataFrame, catalog_codes: DataFrame |
     # Records without a numeric id never match a key; spreading them over
     # distinct keys keeps them from piling into one join task.
     join_key = F.coalesce(F.col("canon"), F.concat(F.lit("#"), F.col("seq").cast("string")))
-    joined = prepared.join(state.withColumnRenamed("canon", "__canon"),
-                           join_key == F.col("__canon"), "left").drop("__canon")
+    joined = join_per_key(prepared, state, join_key, "canon")
     dup = F.coalesce(F.col("stored"), F.lit(False)) | F.coalesce(F.col("seq") > F.col("winner_seq"), F.lit(False))
     outcome = F.coalesce(
         F.col("pre"),

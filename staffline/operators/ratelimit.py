@@ -149,7 +149,12 @@ def decisions(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = L
     client that never pauses for a full window) go through
     :func:`chained_windows`, which never puts a run in one task.
     """
-    req = requests.transform(once, ["seq"]).select("seq", "ts", "client")
+    return decide_distinct(requests.transform(once, ["seq"]).select("seq", "ts", "client"), seconds, limit, long_run)
+
+
+def decide_distinct(req: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT,
+                    long_run: int = LONG_RUN) -> DataFrame:
+    """:func:`decisions` for requests that hold every ``seq`` once."""
     runs = (_runs(req, seconds)
             .select("seq", "ts", "client", F.col("run.ts").alias("run_ts"), F.col("run.seq").alias("run_seq")))
     key = ["client", "run_ts", "run_seq"]

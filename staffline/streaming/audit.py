@@ -16,8 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import utc_day
 from ..operators import access
-from .common import batch_ids, batch_path, path_exists, read_batches, seq_bounds, stream_table, unseen
 from ..operators.dedupe import once
+from .common import batch_ids, batch_path, path_exists, read_batches, stream_table
+from .running import SeenNumbers
 
 RETAINED = 1000
 DAY_WRITERS = 4
@@ -33,11 +34,11 @@ def audit_batch(batch: DataFrame, batch_id: int, policy: DataFrame, root: str) -
     ``DAY_WRITERS`` tasks.
     """
     rows = access.audit_rows(access.classify_requests(batch, policy)).withColumn("day", utc_day("ts")).persist()
+    recorded = SeenNumbers(batch.sparkSession, f"{root}-seen")
     try:
-        lo, hi = seq_bounds(rows)
-        fresh = unseen(rows, read_batches(batch.sparkSession, root, AUDIT, before=batch_id), lo, hi)
-        (fresh.repartition("day", F.pmod(F.xxhash64("seq"), F.lit(DAY_WRITERS)))
+        (recorded.unseen(rows, batch_id).repartition("day", F.pmod(F.xxhash64("seq"), F.lit(DAY_WRITERS)))
          .write.mode("overwrite").partitionBy("day").parquet(batch_path(root, batch_id)))
+        recorded.add(rows, batch_id)
     finally:
         rows.unpersist()
 

@@ -11,33 +11,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes
-from .common import batch_ids, batch_path, read_batches, seq_bounds, stream_table, unseen
+from .common import batch_ids, batch_path, stream_table
+from .running import RunningTable, SeenNumbers
 
-_STATE = T.StructType([T.StructField("seq", T.LongType()), T.StructField("employee_id", T.StringType()),
-                       T.StructField("exists_after", T.BooleanType())])
+_CHANGED = "employee_id string, last struct<seq: bigint, exists_after: boolean>"
+
+
+def changed_keys(spark: SparkSession, out_root: str) -> RunningTable:
+    """Each key ever created or deleted, with the last request that did so."""
+    return RunningTable(spark, f"{out_root}/changed", _CHANGED,
+                        lambda rows: rows.groupBy("employee_id").agg(F.max("last").alias("last")))
 
 
 def change_batch(batch: DataFrame, batch_id: int, employee: DataFrame, out_root: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        lo, hi = seq_bounds(batch)
-        prior = read_batches(spark, out_root, _STATE, before=batch_id, sub="outcomes")
-        fresh = unseen(batch, prior, lo, hi)
+        seen, changed = SeenNumbers(spark, f"{out_root}/seen"), changed_keys(spark, out_root)
+        fresh = seen.unseen(batch, batch_id)
         keys = fresh.select("employee_id").distinct()
         stored = employee.select("employee_id").join(keys, "employee_id", "left_semi")
-        last = (prior.filter(F.col("exists_after").isNotNull()).join(keys, "employee_id", "left_semi")
-                .groupBy("employee_id").agg(F.max_by("exists_after", "seq").alias("last")))
+        last = (changed.read(before=batch_id).join(keys, "employee_id", "left_semi")
+                .select("employee_id", F.col("last.exists_after").alias("last")))
         initial = (stored.withColumn("present", F.lit(True)).join(last, "employee_id", "full_outer")
                    .select("employee_id", F.coalesce("last", "present").alias("value")))
         out = batch_path(out_root, batch_id)
         changes.change_outcomes(fresh, employee, initial=initial).write.mode("overwrite").parquet(f"{out}/outcomes")
         outcomes = spark.read.parquet(f"{out}/outcomes")
         changes.notifications(outcomes).write.mode("overwrite").parquet(f"{out}/notifications")
+        changed.add(outcomes.filter(F.col("exists_after").isNotNull())
+                    .select("employee_id", F.struct("seq", "exists_after").alias("last")), batch_id)
+        seen.add(batch, batch_id)
     finally:
         batch.unpersist()
 

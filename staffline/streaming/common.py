@@ -2,9 +2,8 @@
 
 Outputs written from ``foreachBatch`` go to one folder per micro-batch,
 ``<root>/batch=<id>``, replaced when a batch is replayed after a failure, so
-a replay leaves the outputs as they were. State that a batch reads from
-earlier batches (ids already stored, rows already seen) is read from the
-folders of lower batch ids only.
+a replay leaves the outputs as they were. What a batch needs to know of
+earlier ones (rows already seen, open windows) is kept in ``running`` tables.
 """
 
 from __future__ import annotations
@@ -34,17 +33,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the ``batch=<id>`` folders under ``root`` (none if it does not exist)."""
+def folder_names(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders directly under ``root`` (none if it does not exist)."""
     if not path_exists(spark, root):
         return []
     fs, p = _fs(spark, root)
-    ids = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the ``batch=<id>`` folders under ``root``."""
+    return sorted(int(n.split("=", 1)[1]) for n in folder_names(spark, root) if n.startswith("batch="))
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -63,22 +62,3 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     if not sub:
         reader = reader.option("basePath", root)  # batches may be partitioned further
     return reader.parquet(*paths).select(*schema.names)
-
-
-def seq_bounds(df: DataFrame) -> tuple[int | None, int | None]:
-    from pyspark.sql import functions as F
-    row = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    return row.lo, row.hi
-
-
-def unseen(batch: DataFrame, seen: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """Rows of ``batch`` whose seq is not among ``seen``.
-
-    Only earlier rows inside the batch's seq range can collide, and that range
-    filter reaches the Parquet scan of the earlier outputs.
-    """
-    from pyspark.sql import functions as F
-    if lo is None:
-        return batch.limit(0)
-    earlier = seen.filter((F.col("seq") >= lo) & (F.col("seq") <= hi)).select("seq").distinct()
-    return batch.join(earlier, "seq", "left_anti")

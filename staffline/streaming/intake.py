@@ -12,16 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import intake
 from ..plans.intake_jobs import AS_OF, write_intake
 from ..specs import EMPLOYEE
-from .common import batch_ids, batch_path, read_batches, seq_bounds, stream_table, unseen
-
-_SEQ = T.StructType([T.StructField("seq", T.LongType())])
-_IDS = T.StructType([T.StructField("employee_id", T.StringType())])
+from .common import batch_ids, batch_path, read_batches, stream_table
+from .running import SeenNumbers
 
 
 def intake_batch(batch: DataFrame, batch_id: int, employee: DataFrame, catalogs: DataFrame,
@@ -30,14 +27,14 @@ def intake_batch(batch: DataFrame, batch_id: int, employee: DataFrame, catalogs:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        lo, hi = seq_bounds(batch)
-        seen = read_batches(spark, out_root, _SEQ, before=batch_id, sub="judged")
-        fresh = unseen(batch, seen, lo, hi)
+        seen = SeenNumbers(spark, f"{out_root}/seen")
+        fresh = seen.unseen(batch, batch_id)
         added = read_batches(spark, out_root, EMPLOYEE, before=batch_id, sub="employee_added")
         stored = employee.select("employee_id").unionByName(added.select("employee_id"))
         judged = intake.judge(fresh, stored, catalogs, intake.strict_profile(as_of), as_of,
                               narrow_stored=True)
         write_intake(judged, batch_path(out_root, batch_id), mode="overwrite")
+        seen.add(batch, batch_id)
     finally:
         batch.unpersist()
 

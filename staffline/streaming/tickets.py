@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import tickets
 from ..operators.dedupe import once
-from .common import batch_path, read_batches, seq_bounds, stream_table, unseen
-
-_SEQ = T.StructType([T.StructField("seq", T.LongType())])
+from .common import batch_path, read_batches, stream_table
+from .running import SeenNumbers
 
 
 def ticket_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
@@ -19,9 +18,8 @@ def ticket_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        lo, hi = seq_bounds(batch)
-        seen = read_batches(spark, out_root, _SEQ, before=batch_id, sub="decided")
-        fresh = unseen(once(batch, ["seq"]), seen, lo, hi)
+        seen = SeenNumbers(spark, f"{out_root}/seen")
+        fresh = seen.unseen(once(batch, ["seq"]), batch_id)
         out = batch_path(out_root, batch_id)
         tickets.ticket_decisions(fresh).write.mode("overwrite").parquet(f"{out}/decided")
         decided = spark.read.parquet(f"{out}/decided")
@@ -30,6 +28,7 @@ def ticket_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
         rows.filter("accepted").write.mode("overwrite").parquet(f"{out}/accepted")
         rows.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected")
         tickets.ticket_notifications(decided).write.mode("overwrite").parquet(f"{out}/notifications")
+        seen.add(batch, batch_id)
     finally:
         batch.unpersist()
 

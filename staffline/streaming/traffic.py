@@ -1,45 +1,43 @@
 """Rate limiting run continuously over the request log.
 
-- Fixed one-minute windows: every micro-batch writes the counts of the requests it
-  sees first, and readers add them up, so a request counts once however late it comes.
-- Opening windows: per-client state ``(window start, hits, last request)``
-  kept across micro-batches with ``applyInPandasWithState``. Requests older than the
-  last one processed for their client are marked 'late', however old, and do not
-  count. The state is four numbers per client and never expires, as a repeated
-  request must not open a window again.
+- Fixed one-minute windows: every micro-batch adds the counts of the requests it
+  sees first to a running table, so a request counts once however late it comes.
+- Opening windows: each client's last decision is carried to the next micro-batch. It
+  settles the requests that still fall into the client's open window. The first request
+  after that window opens a new one whatever came before, so the rest of the batch is
+  decided as a log of its own, split into runs over all tasks. Requests older than the
+  last one decided for their client are marked 'late', however old, and do not count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.dedupe import once
-from ..operators.ratelimit import LIMIT, WINDOW_SECONDS, fixed_windows
-from .common import batch_path, read_batches, seq_bounds, stream_table, unseen
+from ..operators.joins import join_per_key
+from ..operators.ratelimit import DECISION_SCHEMA, LIMIT, WINDOW_SECONDS, decide_distinct, fixed_windows
+from .common import batch_path, read_batches, stream_table
+from .running import RunningTable, SeenNumbers
+
+_COUNTS = "client string, window_start timestamp, requests bigint"
+_LAST = "client string, last struct<ts: timestamp, seq: bigint, window_start: timestamp, hit: int>"
 
 
-_SEQ = T.StructType([T.StructField("seq", T.LongType())])
-_COUNTS = T.StructType([T.StructField("client", T.StringType()), T.StructField("window_start", T.TimestampType()),
-                        T.StructField("requests", T.LongType())])
+def window_counts(spark: SparkSession, root: str) -> RunningTable:
+    return RunningTable(spark, f"{root}/counts", _COUNTS,
+                        lambda rows: rows.groupBy("client", "window_start").agg(F.sum("requests").alias("requests")))
 
 
 def window_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch's counts per client and window, of requests not counted before."""
+    """Add one micro-batch's counts per client and window, of requests not counted before."""
+    spark = batch.sparkSession
     requests = once(batch, ["seq"]).persist()
+    counted = SeenNumbers(spark, f"{root}/counted")
     try:
-        lo, hi = seq_bounds(requests)
-        fresh = unseen(requests, read_batches(batch.sparkSession, root, _SEQ, before=batch_id, sub="counted"), lo, hi)
-        out = batch_path(root, batch_id)
-        fixed_windows(fresh).select(*_COUNTS.names).write.mode("overwrite").parquet(f"{out}/counts")
-        fresh.select("seq").write.mode("overwrite").parquet(f"{out}/counted")
+        window_counts(spark, root).add(fixed_windows(counted.unseen(requests, batch_id)), batch_id)
+        counted.add(requests, batch_id)
     finally:
         requests.unpersist()
 
@@ -54,72 +52,52 @@ def start_window_stream(spark: SparkSession, source: str, out_root: str, checkpo
 
 def read_windows(spark: SparkSession, out_root: str, limit: int = LIMIT) -> DataFrame:
     """Requests per client and window so far; late requests correct the windows they belong to."""
-    counts = read_batches(spark, f"{out_root}/windows", _COUNTS, sub="counts")
-    total = counts.groupBy("client", "window_start").agg(F.sum("requests").alias("requests"))
+    total = window_counts(spark, f"{out_root}/windows").read()
     return total.withColumn("excess", F.greatest(F.col("requests") - limit, F.lit(0)).cast("long"))
 
 
-DECISIONS = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("client", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("hit", T.IntegerType()), T.StructField("decision", T.StringType()),
-])
-STATE = T.StructType([
-    T.StructField("window_start_us", T.LongType()), T.StructField("hits", T.LongType()),
-    T.StructField("last_ts_us", T.LongType()), T.StructField("last_seq", T.LongType()),
-])
-
-
-def _limiter(seconds: int, limit: int):
-    span = seconds * 1_000_000
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values(["ts", "seq"])
-        ts = pdf["ts"].to_numpy("datetime64[us]").astype("int64")
-        seq = pdf["seq"].to_numpy("int64")
-        opened, hits = None, 0
-        late = np.zeros(len(pdf), bool)
-        if state.exists:
-            opened, hits, last_ts, last_seq = state.get
-            late = (ts < last_ts) | (ts == last_ts) & (seq <= last_seq)
-        starts = np.full(len(pdf), np.datetime64("NaT"), "datetime64[us]")
-        position = np.zeros(len(pdf), np.int64)
-        i = int(late.sum())  # in time order, late requests come first
-        while i < len(pdf):
-            if opened is None or ts[i] >= opened + span:
-                opened, hits = int(ts[i]), 0
-            end = int(np.searchsorted(ts, opened + span))
-            starts[i:end] = np.datetime64(opened, "us")
-            position[i:end] = np.arange(hits + 1, hits + 1 + end - i)
-            hits, i = hits + end - i, end
-        if not late.all():
-            state.update((opened, hits, int(ts[-1]), int(seq[-1])))
-        yield pd.DataFrame({
-            "seq": seq, "ts": pdf["ts"].to_numpy(), "client": pdf["client"].to_numpy(), "window_start": starts,
-            "hit": pd.Series(position, dtype="Int32").mask(late).array,
-            "decision": np.where(late, "late", np.where(position > limit, "over", "within")),
-        })
-
-    return step
-
-
-def decision_stream(log: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> DataFrame:
-    """Decisions as requests arrive; one delivered again in a later batch comes again as 'late'."""
-    return log.select("seq", "ts", "client").groupBy("client").applyInPandasWithState(
-        _limiter(seconds, limit), DECISIONS, STATE, "append", GroupStateTimeout.NoTimeout)
+def last_decisions(spark: SparkSession, root: str) -> RunningTable:
+    """Each client's latest decided request, with its window and its position there."""
+    return RunningTable(spark, f"{root}/last", _LAST, lambda rows: rows.groupBy("client").agg(F.max("last").alias("last")))
+
+
+def decision_batch(batch: DataFrame, batch_id: int, root: str, seconds: int = WINDOW_SECONDS, limit: int = LIMIT) -> None:
+    """Decide one micro-batch's requests; one delivered again in a later batch comes again as 'late'."""
+    spark = batch.sparkSession
+    carried = last_decisions(spark, root)
+    requests = once(batch.select("seq", "ts", "client"), ["seq"]).persist()
+    try:
+        known = carried.read(before=batch_id).join(requests.select("client").distinct(), "client", "left_semi")
+        found = join_per_key(requests, known, F.col("client"), "client")
+        late = F.coalesce(F.struct("ts", "seq") <= F.struct("last.ts", "last.seq"), F.lit(False))
+        still_open = F.coalesce(F.col("ts") < F.col("last.window_start") + F.expr(f"INTERVAL {int(seconds)} SECONDS"), F.lit(False))
+        order = Window.partitionBy("client").orderBy("ts", "seq")
+        hit = F.col("last.hit") + F.row_number().over(order)
+        old = found.filter(late).select("seq", "ts", "client", F.lit(None).cast("timestamp").alias("window_start"),
+                                        F.lit(None).cast("int").alias("hit"), F.lit("late").alias("decision"))
+        joining = (found.filter(~late & still_open)
+                   .select("seq", "ts", "client", F.col("last.window_start").alias("window_start"), hit.alias("hit"))
+                   .withColumn("decision", F.when(F.col("hit") > limit, "over").otherwise("within")))
+        later = decide_distinct(found.filter(~late & ~still_open).select("seq", "ts", "client"), seconds, limit)
+        out = batch_path(f"{root}/decided", batch_id)
+        old.unionByName(joining).unionByName(later).write.mode("overwrite").parquet(out)
+        carried.add(spark.read.schema(DECISION_SCHEMA).parquet(out).filter("decision != 'late'")
+                    .select("client", F.struct("ts", "seq", "window_start", "hit").alias("last")), batch_id)
+    finally:
+        requests.unpersist()
 
 
 def read_decisions(spark: SparkSession, out_root: str) -> DataFrame:
     """One decision per request so far: the one made when it first came."""
-    others = [c for c in DECISIONS.names if c != "seq"]
+    others = [c for c in DECISION_SCHEMA.names if c != "seq"]
     first = F.max(F.struct(F.col("window_start").isNotNull().alias("counted"), *others))
-    return (spark.read.schema(DECISIONS).parquet(f"{out_root}/decisions")
+    return (read_batches(spark, f"{out_root}/decisions/decided", DECISION_SCHEMA)
             .groupBy("seq").agg(first.alias("d")).select("seq", *[f"d.{c}" for c in others]))
 
 
 def start_decision_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                           files_per_trigger: int | None = 1) -> StreamingQuery:
     log = stream_table(spark, source, "request_log", files_per_trigger)
-    return (decision_stream(log).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-            .start(f"{out_root}/decisions"))
+    return (log.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, i: decision_batch(df, i, f"{out_root}/decisions"))
+            .trigger(availableNow=True).start())

@@ -41,6 +41,6 @@ def test_limiter_continues_windows_across_batches(spark):
     for a, b in ((0, 250), (250, 251), (251, 700), (700, 900)):
         spark.createDataFrame(rows[a:b], schema).coalesce(1).write.mode("append").parquet(landing)
         traffic.start_decision_stream(spark, landing, out, f"{out}/checkpoint").awaitTermination()
-    whole = ratelimit.decisions(spark.createDataFrame(rows, schema)).select(*traffic.DECISIONS.names).collect()
+    whole = ratelimit.decisions(spark.createDataFrame(rows, schema)).select(*ratelimit.DECISION_SCHEMA.names).collect()
     assert "over" in {r.decision for r in whole}
-    assert sorted(traffic.read_decisions(spark, out).select(*traffic.DECISIONS.names).collect()) == sorted(whole)
+    assert sorted(traffic.read_decisions(spark, out).select(*ratelimit.DECISION_SCHEMA.names).collect()) == sorted(whole)

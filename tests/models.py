@@ -222,3 +222,68 @@ def apply_changes(requests: pd.DataFrame, employee: pd.DataFrame):
             res = "unknown_action"
         out[int(r["seq"])] = res
     return out, rows
+
+
+def strict_violations(records: pd.DataFrame, employee: pd.DataFrame, catalogs: pd.DataFrame, as_of: dt.date) -> set[tuple[int, str]]:
+    """Every strict rule each record breaks; an id is taken as in :func:`strict_outcomes`."""
+    outcomes = strict_outcomes(records, employee, catalogs, as_of)
+    taken = {canon(v) for v in employee["employee_id"]} - {None}
+    rules = [("job", True, True), ("risk", True, True), ("pension", True, False), ("marital", True, False),
+             ("work_center", False, False), ("insurer", True, True), ("area", True, True)]
+    codes = {cat: {trim(v) if trimmed else none(v) for v in catalogs.loc[catalogs["catalog"] == cat, "code"]} for cat, _, trimmed in rules}
+    out = set()
+    for r in dedupe_seq(records).to_dict("records"):
+        g = {k: none(r.get(k)) for k in ALL_FIELDS}
+        birth = ymd(g["birth_date"])
+        broken = {f"bad_{f}" for f in ("hire_date", "exam_date", "birth_date") if not missing(g[f]) and ymd(g[f]) is None}
+        broken |= {f"missing_{f}" for f in ("insurer", "pension", "job", "area") if missing(g[f"{f}_code"])}
+        if any(missing(g[f]) for f in STRICT_REQUIRED):
+            broken.add("missing_field")
+        if birth and birth > as_of:
+            broken.add("future_birth_date")
+        if not missing(g["employee_id"]) and not digits(trim(g["employee_id"])):
+            broken.add("bad_id")
+        if canon(g["employee_id"]) in taken:
+            broken.add("duplicate_id")
+        for cat, trimmed, _ in rules:
+            value = g[f"{cat}_code"]
+            if (cat == "work_center" or not missing(value)) and (value is None or (trim(value) if trimmed else value) not in codes[cat]):
+                broken.add(f"unknown_{cat}")
+        widths = {"name": 25, "phone": 10, "sex": 8, "contract": 10, "email": 25}
+        if any(_gt(_clen(g[f]), w) for f, w in widths.items()) or _gt(_blen(g["nationality_code"]), 30) or _gt(age(birth, as_of), 99):
+            broken.add("too_long")
+        if outcomes[int(r["seq"])] == "accepted":
+            taken.add(canon(g["employee_id"]))
+        out |= {(int(r["seq"]), rule) for rule in broken}
+    return out
+
+
+def minimal_outcomes(records: pd.DataFrame, employee: pd.DataFrame) -> dict[int, str]:
+    taken = set(employee["employee_id"])
+    out = {}
+    for r in dedupe_seq(records).to_dict("records"):
+        key, name, hire = none(r["employee_id"]), none(r["name"]), none(r["hire_date"])
+        if missing(key) or missing(name) or missing(hire):
+            reason = "missing_field"
+        elif ymd(hire, do_trim=False) is None:
+            reason = "bad_hire_date"
+        elif len(key) > 10 or len(name) > 25:
+            reason = "too_long"
+        elif key in taken:
+            reason = "duplicate_id"
+        else:
+            taken.add(key)
+            reason = "accepted"
+        out[int(r["seq"])] = reason
+    return out
+
+
+def limiter(log: pd.DataFrame, seconds: int = 60, limit: int = 120) -> list[tuple]:
+    """(seq, client, ts, window start, decision) of each request, one by one in order of time."""
+    opened, hits, out = {}, {}, []
+    for seq, client, ts in log.drop_duplicates("seq").sort_values(["ts", "seq"])[["seq", "client", "ts"]].itertuples(index=False):
+        if client not in opened or ts >= opened[client] + pd.Timedelta(seconds=seconds):
+            opened[client], hits[client] = ts, 0
+        hits[client] += 1
+        out.append((seq, client, ts, opened[client], "over" if hits[client] > limit else "within"))
+    return out

@@ -36,7 +36,7 @@ def employee_directory_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     emp = scan_table(spark, tables_dir, "employee")
     cat = scan_table(spark, tables_dir, "catalog_codes")
     path = new_work_dir(spark, "directory-json") + "/directory"
-    write_directory_json(cleaning.employee_directory(emp, cat), path)
+    write_directory_json(cleaning.employee_directory(emp, cat, sort=False), path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cleaning.DIRECTORY_COLUMNS])
     return spark.read.schema(schema).json(path)
 

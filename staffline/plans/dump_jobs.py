@@ -33,7 +33,7 @@ def dump_load_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dump_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dump.manifest(_parsed(spark, tables_dir))
+    return dump.manifest(scan_table(spark, tables_dir, "dump_lines"))
 
 
 def dump_unreadable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_ymd
+from ..operators.sequence import DEFAULT_BLOCK, last_before
 from ..specs import (DEPTO_AREA_COLUMN, DEPTO_KIND_COLUMN, DUMP_CATALOG_TABLES, EMPLOYEE_NAMES,
                      PERSONA_COLUMNS)
 
@@ -176,47 +177,29 @@ def missing_required_columns(parsed: DataFrame, required: dict[str, list[str]])
             .distinct())
 
 
-# Section boundaries are joined to lines through buckets of this many line numbers.
-SECTION_BUCKET = 4096
-
-
-def manifest(parsed: DataFrame, bucket: int = SECTION_BUCKET) -> DataFrame:
+def manifest(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Per file and ``-- Tabla:`` section: declared row count beside statements found.
 
-    Each line is assigned to the last banner at or before it. The banners are
-    few; each section is expanded into the line-number buckets it spans, and
-    lines join their section on ``(file, bucket)`` plus a range test. No window
-    runs over a whole file, so one very large dump file is spread over all
-    tasks.
+    A line belongs to the last banner at or before it, which is carried forward from block to
+    block of ``block_size`` lines, so one very large file is spread over all tasks. Of each
+    line, only the table it names travels, not its text.
     """
-    banners = (parsed.filter(F.col("value").rlike(BANNER))
-               .select("file", F.col("line_no").alias("start_line"),
-                       F.regexp_extract("value", BANNER, 1).alias("table_name")))
-    ends = parsed.groupBy("file").agg((F.max("line_no") + 1).alias("__file_end"))
-    nxt = Window.partitionBy("file").orderBy("start_line")
-    sections = (banners.withColumn("end_line", F.lead("start_line").over(nxt))
-                .join(ends, "file")
-                .withColumn("end_line", F.coalesce("end_line", "__file_end")).drop("__file_end"))
-    spans = sections.withColumn("__bucket", F.explode(F.sequence(
-        F.floor(F.col("start_line") / bucket).cast("long"),
-        F.floor((F.col("end_line") - 1) / bucket).cast("long"))))
-    lines = parsed.select("file", "line_no", "value",
-                          F.floor(F.col("line_no") / bucket).cast("long").alias("__bucket"))
-    joined = lines.join(spans, ["file", "__bucket"]).filter(
-        (F.col("line_no") >= F.col("start_line")) & (F.col("line_no") < F.col("end_line")))
     v = F.col("value")
-    declared = (F.when(v.rlike(DECLARED) & (F.regexp_extract(v, DECLARED, 1) == F.col("table_name")),
-                       F.regexp_extract(v, DECLARED, 2).cast("long"))
-                .when(v.rlike(EMPTY) & (F.regexp_extract(v, EMPTY, 1) == F.col("table_name")), F.lit(0).cast("long")))
-    found = (v.startswith(F.concat(F.lit("INSERT INTO "), F.col("table_name"), F.lit(" ")))
-             & v.endswith(");"))
-    per_section = joined.groupBy("file", "start_line", "table_name").agg(
-        F.max(declared).alias("declared"), F.count_if(F.coalesce(found, F.lit(False))).alias("found"))
-    # Sections holding only their banner line still appear.
-    return (sections.select("file", "start_line", "table_name")
-            .join(per_section, ["file", "start_line", "table_name"], "left")
-            .select("file", "start_line", "table_name", "declared",
-                    F.coalesce("found", F.lit(0)).cast("long").alias("found")))
+    statement = v.startswith("INSERT INTO ") & v.endswith(");")
+    marks = lines.select(
+        "file", "line_no",
+        F.when(v.rlike(BANNER), F.struct(F.col("line_no").alias("start_line"), F.regexp_extract(v, BANNER, 1).alias("table_name"))).alias("banner"),
+        F.when(statement, F.substring_index(F.substring(v, len("INSERT INTO ") + 1, 1 << 30), " ", 1))
+        .when(v.rlike(DECLARED), F.regexp_extract(v, DECLARED, 1))
+        .when(v.rlike(EMPTY), F.regexp_extract(v, EMPTY, 1)).alias("names"),
+        F.when(v.rlike(DECLARED), F.regexp_extract(v, DECLARED, 2).cast("long")).when(v.rlike(EMPTY), F.lit(0).cast("long")).alias("rows"),
+        F.coalesce(statement, F.lit(False)).alias("statement"))
+    marks = marks.filter(F.col("banner").isNotNull() | F.col("names").isNotNull())
+    placed = (last_before(marks, "file", "line_no", F.col("banner"), "before", block_size=block_size)
+              .withColumn("section", F.coalesce("banner", "before")).filter(F.col("section").isNotNull()))
+    own = F.col("names") == F.col("section.table_name")
+    return (placed.groupBy("file", "section.start_line", "section.table_name")
+            .agg(F.max(F.when(own, F.col("rows"))).alias("declared"), F.count_if(F.coalesce(own & F.col("statement"), F.lit(False))).alias("found")))
 
 
 def _sql_text(c: Column) -> Column:

@@ -1,7 +1,9 @@
 """The SQL dump reader and writer on hand-made lines, and the export/load round trip."""
 
 import datetime as dt
+import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from staffline.plans.dump_jobs import reconcile, seed_append, upsert_by_key
@@ -52,10 +54,29 @@ def test_statements_values_and_unreadable_lines(spark):
 
 
 def test_manifest_sections(spark):
-    got = sorted(tuple(r) for r in dump.manifest(dump.parse_lines(_lines(spark)), bucket=4).collect())
+    got = sorted(tuple(r) for r in dump.manifest(_lines(spark), block_size=4).collect())
     assert got == [("f.sql", 4, "DEPTO", 3, 2), ("f.sql", 11, "EMPTY_ONE", 0, 0), ("f.sql", 13, "DEPTO", None, 2)]
 
 
+def test_manifest_equals_reading_line_by_line(spark, any_dir):
+    rows = pd.read_parquet(os.path.join(any_dir, "dump_lines.parquet")).drop_duplicates(["file", "line_no"]).sort_values(["file", "line_no"])
+    want, section, last_file = [], None, None
+    for file, line_no, text in rows[["file", "line_no", "value"]].itertuples(index=False):
+        if file != last_file:
+            section, last_file = None, file
+        if text.startswith("-- Tabla: "):
+            section = [file, line_no, text[len("-- Tabla: "):].strip(), None, 0]
+            want.append(section)
+        elif section and text.startswith(f"-- Datos de {section[2]} ("):
+            section[3] = int(text.split("(")[1].split()[0])
+        elif section and text.strip() == f"-- Tabla {section[2]} sin datos":
+            section[3] = 0
+        elif section and text.startswith(f"INSERT INTO {section[2]} ") and text.endswith(");"):
+            section[4] += 1
+    got = sorted(tuple(r) for r in dump.manifest(scan_table(spark, any_dir, "dump_lines"), block_size=500).collect())
+    assert got and got == [tuple(r) for r in want]
+
+
 def test_export_then_load_gives_back_the_rows(spark, any_dir):
     emp = scan_table(spark, any_dir, "employee")
     lines = dump.export_lines(emp)

@@ -55,21 +55,23 @@ def _bucket(ts: str | Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(seconds) * 1_000_000)).cast("long")
 
 
-def _runs(req: DataFrame, seconds: int) -> DataFrame:
-    """Tag each request with the run (client, start ts, start seq) it belongs to."""
-    tagged = req.withColumn("__m", _bucket("ts", seconds))
-    buckets = tagged.groupBy("client", "__m").agg(
+def _run_table(req: DataFrame, seconds: int) -> DataFrame:
+    """The run (start ts, start seq) that each client's bucket belongs to, and the run's number of requests.
+
+    One row per client and bucket with requests, so it is far smaller than the log.
+    """
+    buckets = req.groupBy("client", _bucket("ts", seconds).alias("__m")).agg(
         F.min(F.struct(F.col("ts"), F.col("seq"))).alias("__first"),
-        F.max("ts").alias("__last"))
-    prev = buckets.select("client", (F.col("__m") + 1).alias("__m"), F.col("__last").alias("__prev_last"))
+        F.max("ts").alias("__last"), F.count(F.lit(1)).alias("__n"))
+    by_time = Window.partitionBy("client").orderBy("__m")
     gap = F.expr(f"INTERVAL {int(seconds)} SECONDS")
-    starts = (buckets.join(prev, ["client", "__m"], "left")
-              .withColumn("__start", F.when(F.col("__prev_last").isNull()
-                                            | (F.col("__prev_last") + gap <= F.col("__first.ts")),
-                                            F.col("__first"))))
-    upto = Window.partitionBy("client").orderBy("__m").rowsBetween(Window.unboundedPreceding, 0)
-    carried = starts.select("client", "__m", F.last("__start", ignorenulls=True).over(upto).alias("run"))
-    return tagged.join(carried, ["client", "__m"]).drop("__m")
+    before = F.lag("__last").over(by_time)
+    start = F.when(before.isNull() | (before + gap <= F.col("__first.ts")), F.col("__first"))
+    upto = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    runs = (buckets.withColumn("__start", start)
+            .select("client", "__m", "__n", F.last("__start", ignorenulls=True).over(upto).alias("run")))
+    return runs.select("client", "__m", F.col("run.ts").alias("run_ts"), F.col("run.seq").alias("run_seq"),
+                       F.sum("__n").over(Window.partitionBy("client", "run")).alias("__n"))
 
 
 def _assign(ts: np.ndarray, bounds: np.ndarray, span: np.timedelta64):
@@ -154,17 +156,17 @@ def decisions(requests: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = L
 
 def decide_distinct(req: DataFrame, seconds: int = WINDOW_SECONDS, limit: int = LIMIT,
                     long_run: int = LONG_RUN) -> DataFrame:
-    """:func:`decisions` for requests that hold every ``seq`` once."""
-    runs = (_runs(req, seconds)
-            .select("seq", "ts", "client", F.col("run.ts").alias("run_ts"), F.col("run.seq").alias("run_seq")))
+    """:func:`decisions` for requests that hold every ``seq`` once.
+
+    The run table is saved: it tells whether any run is too long, and then places the requests.
+    """
     key = ["client", "run_ts", "run_seq"]
-    sizes = runs.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
-    long_runs = sizes.filter(F.col("__n") > long_run).select(*key)
-    if long_runs.limit(1).count() == 0:
-        return _sorted_runs(runs, key, seconds, limit)
-    # Some run is too long for one task: assign runs once, then split them.
-    checkpoint_root_of(runs)
-    sized = runs.join(sizes, key).checkpoint()
+    checkpoint_root_of(req)
+    table = _run_table(req, seconds).checkpoint()
+    runs = req.withColumn("__m", _bucket("ts", seconds)).join(table, ["client", "__m"]).select("seq", "ts", *key, "__n")
+    if table.filter(F.col("__n") > long_run).isEmpty():
+        return _sorted_runs(runs.drop("__n"), key, seconds, limit)
+    sized = runs.checkpoint()
     short = sized.filter(F.col("__n") <= long_run).drop("__n")
     long = sized.filter(F.col("__n") > long_run).drop("__n")
     return _sorted_runs(short, key, seconds, limit).unionByName(chained_windows(long, seconds, limit))

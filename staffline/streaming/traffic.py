@@ -65,10 +65,9 @@ def decision_batch(batch: DataFrame, batch_id: int, root: str, seconds: int = WI
     """Decide one micro-batch's requests; one delivered again in a later batch comes again as 'late'."""
     spark = batch.sparkSession
     carried = last_decisions(spark, root)
-    requests = once(batch.select("seq", "ts", "client"), ["seq"]).persist()
+    requests = once(batch.select("seq", "ts", "client"), ["seq"])
+    found = join_per_key(requests, carried.read(before=batch_id), F.col("client"), "client").persist()
     try:
-        known = carried.read(before=batch_id).join(requests.select("client").distinct(), "client", "left_semi")
-        found = join_per_key(requests, known, F.col("client"), "client")
         late = F.coalesce(F.struct("ts", "seq") <= F.struct("last.ts", "last.seq"), F.lit(False))
         still_open = F.coalesce(F.col("ts") < F.col("last.window_start") + F.expr(f"INTERVAL {int(seconds)} SECONDS"), F.lit(False))
         order = Window.partitionBy("client").orderBy("ts", "seq")
@@ -84,7 +83,7 @@ def decision_batch(batch: DataFrame, batch_id: int, root: str, seconds: int = WI
         carried.add(spark.read.schema(DECISION_SCHEMA).parquet(out).filter("decision != 'late'")
                     .select("client", F.struct("ts", "seq", "window_start", "hit").alias("last")), batch_id)
     finally:
-        requests.unpersist()
+        found.unpersist()
 
 
 def read_decisions(spark: SparkSession, out_root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import read_table, saved, slices, text_bytes
+from .common import free_worker, read_table, saved, slices, text_bytes
 from .labelled import id_remainder, training_documents
 
 HELD_OUT_REMAINDER = 0
@@ -129,19 +129,22 @@ class AttentionNetwork:
         return self
 
 
+def train_member(group: pd.DataFrame) -> pd.DataFrame:
+    """Weights of one network, trained on its share of the sample."""
+    free_worker()
+    group = group.sort_values(["text", "label"])
+    codes, member = WordCodes(), int(group["member"].iloc[0])
+    bags = [encode_passages(bytes(t), codes) for t in group["text"]]
+    network = AttentionNetwork.untrained(member).fit(bags, group["label"].to_numpy(float), member)
+    return pd.DataFrame([(k, list(w.shape), w.ravel()) for k, w in network.w.items()],
+                        columns=["name", "shape", "weights"]).assign(member=member)
+
+
 def train(training: DataFrame) -> list[dict[str, np.ndarray]]:
     """Weights of ``NETWORKS`` networks, each trained in one task on its share of the bounded ``training`` sample."""
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["text", "label"])
-        codes, member = WordCodes(), int(group["member"].iloc[0])
-        bags = [encode_passages(bytes(t), codes) for t in group["text"]]
-        network = AttentionNetwork.untrained(member).fit(bags, group["label"].to_numpy(float), member)
-        return pd.DataFrame([(k, list(w.shape), w.ravel()) for k, w in network.w.items()],
-                            columns=["name", "shape", "weights"]).assign(member=member)
-
     rows = (training.select(text_bytes().alias("text"), "label",
                             F.pmod(F.xxhash64(F.lit("network"), "text"), F.lit(NETWORKS)).cast("int").alias("member"))
-            .groupBy("member").applyInPandas(fit, "name string, shape array<int>, weights array<double>, member int")
+            .groupBy("member").applyInPandas(train_member, "name string, shape array<int>, weights array<double>, member int")
             .collect())
     networks: dict[int, dict] = {}
     for r in rows:

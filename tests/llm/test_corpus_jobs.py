@@ -3,13 +3,16 @@
 import os
 import random
 import re
+import sys
 import zlib
+from types import ModuleType, SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from staffline.llm import (chat, decontamination, exact_dedup, mixing, near_duplicates, pieces, quality, repeated_passages,
+from staffline.llm import (chat, common, decontamination, exact_dedup, mixing, near_duplicates, pieces, quality, repeated_passages,
                            signature_tree, token_counts, token_files, toxicity)
 from staffline.llm import words as word_hashes
 from staffline.session import new_work_dir
@@ -255,6 +258,16 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert all(zlib.crc32(str(r.doc_id).encode()) % modulus == remainder for r in rows)
 
 
+def test_training_frees_what_earlier_stages_kept(monkeypatch):
+    monkeypatch.setattr(common, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(stageId=lambda: 2)))
+    kept = ModuleType(common.KEPT)
+    monkeypatch.setitem(sys.modules, common.KEPT, kept)
+    kept.earlier, kept.current = (1, "words"), (2, "words")
+    found = quality.train_member(pd.DataFrame({"text": [b"good text", b"BUY NOW"], "label": [1, 0], "member": [3, 3]}))
+    assert set(found["member"]) == {3}
+    assert not hasattr(kept, "earlier") and hasattr(kept, "current")
+
+
 def test_classifiers_without_labels(frame):
     docs, none = frame(ODD), frame([]).selectExpr("text", "score AS label", "score AS fold")
     assert {r.score for r in toxicity.score_toxicity(docs, none).collect()} == {0.5}
